@@ -78,3 +78,18 @@ def drop_prefix(df: DataFrame, prefix: str) -> DataFrame:
     """Drop every column whose name starts with ``prefix``, ignoring case."""
     p = prefix.lower()
     return df.drop(*[c for c in df.columns if c.lower().startswith(p)])
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (the ball's NULL nflId is one entity).
+
+    Spark plans a null-safe equality as an ordinary equi-join, so this costs no more
+    than ``join(on=keys)``, which would drop NULL-keyed rows from matching.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -25,7 +25,7 @@ def man_defender_positions(tracking: DataFrame, player_play: DataFrame, slots: D
     defenders = defenders.join(targets, ["gameId", "playId", "covered"], "left_semi")
     snap = (tracking.where(F.col("frameType") == "SNAP")
             .select(*FRAME_KEY, "playDirection", "x", "y").dropDuplicates(FRAME_KEY))
-    snap = normalize_direction(snap.withColumns({"o": F.lit(None).cast("double"), "dir": F.lit(None).cast("double")}))
+    snap = normalize_direction(snap)
     placed = defenders.join(
         snap.select("gameId", "playId", F.col("nflId").alias("defender_nflId"), "frameId",
                     F.col("x").alias("cb_x"), F.col("y").alias("cb_y")),

@@ -65,18 +65,25 @@ class SlotFeatureBuild:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return coverage.coverage_alignment(self.slots_full, self.defenders)
+        return coverage.coverage_alignment(
+            self.slots_full, self.defenders,
+            carry=("club", "x", "y", "dist_football", "dist_outside", "frameId", "displayName"))
 
     @cached_property
     def features(self) -> DataFrame:
         """Labelled slot rows with play context, coverage and the game week."""
+        return self.features_full.select(*FEATURE_COLUMNS)
+
+    @cached_property
+    def features_full(self) -> DataFrame:
+        """:attr:`features` plus the snap frame and name of each receiver row."""
         ctx = self.scope.select("gameId", "playId", "yardsToGo", "absoluteYardlineNumber",
                                 "offenseFormation", "receiverAlignment")
         weeks = self.games.select("gameId", "week").dropDuplicates(["gameId"])
         rows = (self.coverage.join(self.labels, ENTITY, "inner")
                 .join(ctx, ["gameId", "playId"], "inner")
                 .join(weeks, ["gameId"], "left"))
-        return rows.select(*FEATURE_COLUMNS)
+        return rows.select(*FEATURE_COLUMNS, "frameId", "displayName")
 
 
 def with_period(features: DataFrame) -> DataFrame:

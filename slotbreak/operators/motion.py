@@ -22,15 +22,18 @@ def normalize_direction(tracking: DataFrame) -> DataFrame:
     """Rotate each play so the offence moves up the field (x lateral, y downfield).
 
     Both new coordinates come from the raw pair; orientation and direction turn by 180
-    degrees on plays going left.  An unknown playDirection gives NULL positions and angles.
+    degrees on plays going left (when those columns are present).  An unknown
+    playDirection gives NULL positions and angles.
     """
     d = F.col("playDirection")
-    return tracking.withColumns({
+    cols = {
         "x": field.normalized_x(F.col("x"), F.col("y"), d),
         "y": field.normalized_y(F.col("x"), F.col("y"), d),
-        "o": field.normalized_angle(F.col("o"), d),
-        "dir": field.normalized_angle(F.col("dir"), d),
-    })
+    }
+    for angle in ("o", "dir"):
+        if angle in tracking.columns:
+            cols[angle] = field.normalized_angle(F.col(angle), d)
+    return tracking.withColumns(cols)
 
 
 def entity_window() -> Window:

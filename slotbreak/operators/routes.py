@@ -31,8 +31,7 @@ def frame_turns_full(tracking: DataFrame, slots_full: DataFrame) -> DataFrame:
             .join(ents, ENTITY, "inner")
             .repartition(*ENTITY)
             .dropDuplicates(FRAME_KEY))
-    rows = normalize_direction(rows.withColumns({"o": F.lit(None).cast("double"),
-                                                 "dir": F.lit(None).cast("double")}))
+    rows = normalize_direction(rows)
     rows = add_lags(rows)
     snap = F.max(F.when(F.col("frameType") == "SNAP", F.col("frameId"))).over(Window.partitionBy(*ENTITY))
     rows = rows.withColumn("window_end", snap + field.window_frames(F.col("timeInTackleBox")))

@@ -29,10 +29,9 @@ def snap_event_rows(tracking: DataFrame, scope: DataFrame) -> DataFrame:
     The event filter reaches the Parquet scan, so only a small share of tracking is read.
     """
     rows = (tracking.where(F.col("event") == SNAP_EVENT)
-            .select(*FRAME_KEY, "club", "playDirection", "x", "y")
+            .select(*FRAME_KEY, "displayName", "club", "playDirection", "x", "y")
             .dropDuplicates(FRAME_KEY))
-    rows = normalize_direction(rows.withColumns({"o": F.lit(None).cast("double"),
-                                                 "dir": F.lit(None).cast("double")}))
+    rows = normalize_direction(rows)
     ctx = scope.select("gameId", "playId", "possessionTeam", "absoluteYardlineNumber", "timeInTackleBox")
     return (rows.join(ctx, ["gameId", "playId"], "inner")
             .where((F.col("club") == F.col("possessionTeam")) | (F.col("club") == BALL_CLUB)))
