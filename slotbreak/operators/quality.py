@@ -49,9 +49,18 @@ def tracking_quality_report(tracking: DataFrame) -> DataFrame:
              .agg(F.count_if(~F.col("ball")).alias("play_without_ball"),
                   F.count_if(~F.coalesce(F.col("snap_event"), F.lit(False))).alias("play_without_ball_snap"),
                   F.count_if(~F.coalesce(F.col("snap_frame"), F.lit(False))).alias("play_without_snap_frame")))
-    wide = repeated.crossJoin(rows).crossJoin(gaps).crossJoin(plays)
-    stack = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in CHECKS)
-    return wide.selectExpr(f"stack({len(CHECKS)}, {stack}) AS (check, n)")
+    parts = [_as_checks(repeated), _as_checks(rows), _as_checks(gaps), _as_checks(plays)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _as_checks(one_row: DataFrame) -> DataFrame:
+    """Turn a one-row table of counts into (check, n) rows."""
+    cols = one_row.columns
+    stack = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in cols)
+    return one_row.selectExpr(f"stack({len(cols)}, {stack}) AS (check, n)")
 
 
 def quarantine_reason(df: DataFrame) -> F.Column:
