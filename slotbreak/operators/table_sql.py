@@ -16,17 +16,14 @@ norm AS (
          WHEN playDirection = 'right' THEN ro END AS o,
     CASE WHEN playDirection = 'left' THEN (CASE WHEN rd + 180 > 360 THEN rd + 180 - 360 ELSE rd + 180 END)
          WHEN playDirection = 'right' THEN rd END AS dir
-  FROM (SELECT *, CASE WHEN isnan(x) THEN NULL ELSE x END AS rx, CASE WHEN isnan(y) THEN NULL ELSE y END AS ry,
-               CASE WHEN isnan(o) THEN NULL ELSE o END AS ro, CASE WHEN isnan(dir) THEN NULL ELSE dir END AS rd
-        FROM tracking) t0
+  FROM (SELECT *, x AS rx, y AS ry, o AS ro, dir AS rd FROM tracking) t0
 )"""
 
 NORMALIZE_DIRECTION_SQL = "WITH" + _NORM + """
-SELECT gameId, playId, nflId, frameId, frameType, club, playDirection, event, x, y,
-       CASE WHEN isnan(s) THEN NULL ELSE s END AS s, o, dir FROM norm"""
+SELECT gameId, playId, nflId, frameId, frameType, club, playDirection, event, x, y, s, o, dir FROM norm"""
 
 HALF_SECOND_LAGS_SQL = "WITH" + _NORM + """,
-n2 AS (SELECT gameId, playId, nflId, frameId, x, y, CASE WHEN isnan(s) THEN NULL ELSE s END AS s FROM norm)
+n2 AS (SELECT gameId, playId, nflId, frameId, x, y, s FROM norm)
 SELECT gameId, playId, nflId, frameId, x, y, s,
   lag(x, 5) OVER w AS lag_x, lag(y, 5) OVER w AS lag_y, lag(s, 5) OVER w AS lag_s
 FROM n2 WINDOW w AS (PARTITION BY gameId, playId, nflId ORDER BY frameId)"""

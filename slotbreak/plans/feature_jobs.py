@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotbreak.operators import coverage, features, motion, roles, routes, scope, slots
+from slotbreak.operators import coverage, features, motion, roles, routes, scope, slots, trend
 from slotbreak.operators.features import SlotFeatureBuild
 from slotbreak.sources.tables import Tables
 
@@ -38,12 +38,13 @@ def tracking_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalized_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tracking row turned so the offence moves up; stored values (NaN included) pass through."""
     t = Tables(spark, folder)
-    return motion.normalize_direction(t.tracking_measures).select(*motion.NORMALIZED_COLUMNS)
+    return motion.normalize_direction(t.tracking).select(*motion.NORMALIZED_COLUMNS)
 
 
 def lagged_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    return motion.half_second_lags(Tables(spark, folder).tracking_measures)
+    return motion.half_second_lags(Tables(spark, folder).tracking)
 
 
 def entity_snap_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +88,9 @@ def direction_model_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def depth_model_table(spark: SparkSession, folder: str) -> DataFrame:
     return features.features_depth(feature_build(spark, folder).features)
+
+
+def league_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and week: zone-coverage rate of all plays and slot rate of all dropbacks."""
+    t = Tables(spark, folder)
+    return trend.coverage_and_slot_trend(t.tracking_measures, t.plays, t.player_play, t.games)

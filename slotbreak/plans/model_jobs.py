@@ -7,6 +7,8 @@ configuration and resample, and one row per configuration with its mean metric.
 
 from __future__ import annotations
 
+import json
+import logging
 import os
 from dataclasses import dataclass, field
 
@@ -23,6 +25,7 @@ from slotbreak.session import new_work_folder
 from slotbreak.sources.tables import Tables
 
 DEFAULT_DESIGN = TuningDesign()
+log = logging.getLogger(__name__)
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +202,7 @@ def depth_tune_job(spark, folder) -> DataFrame:
 class Scored:
     predictions: DataFrame
     metrics: dict
+    metrics_path: str | None = None
 
 
 def _refit(spark, task, tuned: Tuned, train: DataFrame, test: DataFrame, seed: int) -> DataFrame:
@@ -222,6 +226,17 @@ def _keep(spark, name, folder, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _reported(spark, name: str, scored: "Scored") -> "Scored":
+    """Log the metrics of a scored set and store them as a one-row table beside the predictions."""
+    log.warning("%s: %s", name, json.dumps(scored.metrics))
+    path = new_work_folder(spark, f"{name}-metrics")
+    names = sorted(scored.metrics)
+    row = tuple(None if scored.metrics[k] is None else float(scored.metrics[k]) for k in names)
+    spark.createDataFrame([row], ", ".join(f"{k} double" for k in names)).write.mode("overwrite").parquet(path)
+    scored.metrics_path = path
+    return scored
+
+
 def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
     def go():
         tuned = direction_tuned(spark, folder, design)
@@ -229,7 +244,7 @@ def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
         pred = _keep(spark, "direction-holdout", folder, _refit(
             spark, DIRECTION, tuned, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
             design.seed))
-        return Scored(pred, _report_binary(pred))
+        return _reported(spark, "direction-holdout", Scored(pred, _report_binary(pred)))
     return remember(spark, f"direction-holdout-{design}", folder, go)
 
 
@@ -240,7 +255,7 @@ def direction_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN)
         pred = _keep(spark, "direction-oot", folder, _refit(
             spark, DIRECTION, tuned, rows.where(F.col("period") == "train"), rows.where(F.col("period") == "test"),
             design.seed))
-        return Scored(pred, _report_binary(pred))
+        return _reported(spark, "direction-oot", Scored(pred, _report_binary(pred)))
     return remember(spark, f"direction-oot-{design}", folder, go)
 
 
@@ -251,7 +266,7 @@ def depth_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Score
         pred = _keep(spark, "depth-holdout", folder, _refit(
             spark, DEPTH, tuned, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
             design.seed))
-        return Scored(pred, _report_regression(pred))
+        return _reported(spark, "depth-holdout", Scored(pred, _report_regression(pred)))
     return remember(spark, f"depth-holdout-{design}", folder, go)
 
 
@@ -262,7 +277,7 @@ def depth_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
         pred = _keep(spark, "depth-oot", folder, _refit(
             spark, DEPTH, tuned, rows.where(F.col("period") == "train"), rows.where(F.col("period") == "test"),
             design.seed))
-        return Scored(pred, _report_regression(pred))
+        return _reported(spark, "depth-oot", Scored(pred, _report_regression(pred)))
     return remember(spark, f"depth-oot-{design}", folder, go)
 
 
@@ -275,7 +290,7 @@ def direction4_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) ->
             design.seed))
         probs = {c: f"prob_{c}" for c in DIRECTION_4.classes}
         r = metrics.hand_till_auc(pred, "direction_break", probs).first()
-        return Scored(pred, {"auc": r["auc"] if r else None})
+        return _reported(spark, "direction4-holdout", Scored(pred, {"auc": r["auc"] if r else None}))
     return remember(spark, f"direction4-holdout-{design}", folder, go)
 
 
