@@ -103,8 +103,12 @@ def hash_split_job(spark, folder, seed: int = split.DEFAULT_SEED) -> DataFrame:
 def feature_auc_job(spark, folder) -> DataFrame:
     rows = direction_rows(spark, folder).where(F.col("direction_break").isin("inside", "outside"))
     a = metrics.feature_auc(rows, NUMERIC, "direction_break", ["inside", "outside"])
-    return a.where((F.col("class_i") == "inside") & (F.col("class_j") == "outside")).select(
-        "feature", F.col("n_i").alias("n_inside"), F.col("n_j").alias("n_outside"), "auc")
+    a = a.where((F.col("class_i") == "inside") & (F.col("class_j") == "outside"))
+    # Every feature keeps its row, with zero counts when none of its values is usable.
+    names = spark.createDataFrame([(f,) for f in NUMERIC], "feature string")
+    return names.join(a, "feature", "left").select(
+        "feature", F.coalesce(F.col("n_i"), F.lit(0)).cast("bigint").alias("n_inside"),
+        F.coalesce(F.col("n_j"), F.lit(0)).cast("bigint").alias("n_outside"), "auc")
 
 
 def pairwise_class_auc_job(spark, folder) -> DataFrame:

@@ -8,7 +8,9 @@ only a local session without it gets a fresh temporary folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,3 +56,27 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, as ``--py-files`` would.
+
+    Functions defined at module level in the package (for example the state function
+    of a streaming aggregation) are sent to workers by reference, so the workers must
+    be able to import the package.  The package is zipped once per application and
+    added with ``addPyFile``; Spark copies the archive to every executor.
+    """
+    sc = spark.sparkContext
+    with _ship_lock:
+        if sc.applicationId in _shipped:
+            return
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(
+            os.path.join(tempfile.mkdtemp(prefix="slotbreak-pyfiles-"), "slotbreak"), "zip",
+            root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotbreak.operators.display import END_EVENTS
+from slotbreak.session import ship_package
 from slotbreak.streaming.ingest import tracking_stream
 
 SUMMARY_SCHEMA = ("gameId bigint, playId bigint, n_frames bigint, snap_frame int, end_frame int, end_event string, "
@@ -60,6 +61,7 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         "first_time": t0, "last_time": t1}])
 
 def play_summary_updates(rows: DataFrame) -> DataFrame:
+    ship_package(rows.sparkSession)
     return (rows.groupBy("gameId", "playId")
             .applyInPandasWithState(_update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
 
