@@ -63,21 +63,24 @@ class TuningDesign:
     """Size of the search: configurations, folds and repeats, and the parameter ranges.
 
     The trees range is narrower than the usual 1-2000: an MLlib boosting iteration is
-    a set of Spark jobs, so the number of trees drives the cost of every fit.
+    a set of Spark jobs (one per tree level), so the number of trees drives the cost of
+    every fit.  ``parallelism`` is the number of fits submitted at once from driver
+    threads; with small resamples most of a fit's time is job scheduling, so it may
+    exceed the number of cores.
     """
 
     size: int = 75
     folds: int = 5
     repeats: int = 3
     seed: int = 11042004
-    trees: tuple[int, int] = (1, 50)
+    trees: tuple[int, int] = (1, 20)
     tree_depth: tuple[int, int] = (1, 15)
     min_n: tuple[int, int] = (2, 40)
     log10_loss_reduction: tuple[float, float] = (-10.0, 1.5)
     sample_size: tuple[float, float] = (0.1, 1.0)
     mtry: tuple[int, int] = (1, 10)
     log10_learn_rate: tuple[float, float] = (-10.0, -1.0)
-    parallelism: int = 8
+    parallelism: int = 16
 
 
 def space_filling_grid(design: TuningDesign) -> list[BoostConfig]:

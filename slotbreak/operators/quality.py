@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotbreak.operators.motion import ENTITY, FRAME_KEY
 from slotbreak.schemas import TRACKING, TRACKING_MEASURES
@@ -71,32 +72,60 @@ def quarantine_reason(df: DataFrame) -> F.Column:
             .when(x.isNull() | F.isnan(x) | y.isNull() | F.isnan(y), F.lit("missing_position")))
 
 
+def _distinct_with_reason(tracking: DataFrame) -> DataFrame:
+    cols = [f.name for f in TRACKING.fields]
+    # Repeated rows share their frame key (copies of one another), so the key decides.
+    return tracking.select(*cols).dropDuplicates(FRAME_KEY).withColumn("reason", quarantine_reason(tracking))
+
+
+def _cleaned_angles(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("o", "dir")})
+
+
 def split_clean_quarantine(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct tracking rows split into (clean, quarantine).
+    """Distinct tracking rows split into (clean, quarantine), as lazy plans.
 
-    Repeated rows share their frame key, so de-duplication is by that key; each key
-    appears once across both outputs.  Clean rows keep their values, with NaN
-    orientation or direction turned into NULL.  Quarantined rows carry ``reason``.
+    Each frame key appears once across both outputs.  Clean rows keep their values,
+    with NaN orientation or direction turned into NULL.  Quarantined rows keep their
+    stored values and carry ``reason``.
     """
     cols = [f.name for f in TRACKING.fields]
-    distinct = tracking.select(*cols).dropDuplicates(FRAME_KEY).withColumn("reason", quarantine_reason(tracking))
-    clean = (distinct.where(F.col("reason").isNull())
-             .withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("o", "dir")})
-             .select(*cols))
-    quarantine = distinct.where(F.col("reason").isNotNull())
-    return clean, quarantine
+    distinct = _distinct_with_reason(tracking)
+    clean = _cleaned_angles(distinct.where(F.col("reason").isNull())).select(*cols)
+    return clean, distinct.where(F.col("reason").isNotNull())
+
+
+STATUS = "status"
 
 
-def write_clean_and_quarantine(tracking: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write both outputs of :func:`split_clean_quarantine` as Parquet tables.
+def write_clean_and_quarantine(tracking: DataFrame, out_dir: str) -> None:
+    """Write the clean rows and the quarantine in one pass, as two partitions of ``out_dir``.
 
-    The distinct rows are computed once (checkpointed to the shared checkpoint folder)
-    so that both writes read the same de-duplicated set.
+    The de-duplicated rows are computed once and written once, partitioned by
+    ``status`` ('clean' or 'quarantine'); :func:`read_clean` and
+    :func:`read_quarantine` read one partition each.  Clean rows have NaN
+    orientation or direction as NULL; quarantined rows keep their stored values.
     """
-    cols = [f.name for f in TRACKING.fields]
-    distinct = (tracking.select(*cols).dropDuplicates(FRAME_KEY)
-                .withColumn("reason", quarantine_reason(tracking)).checkpoint())
-    (distinct.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path))
-    (distinct.where(F.col("reason").isNull())
-     .withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("o", "dir")})
-     .select(*cols).write.mode("overwrite").parquet(clean_path))
+    distinct = _distinct_with_reason(tracking)
+    is_clean = F.col("reason").isNull()
+    out = distinct.withColumns({
+        "o": F.when(is_clean, F.nanvl(F.col("o"), F.lit(None).cast("double"))).otherwise(F.col("o")),
+        "dir": F.when(is_clean, F.nanvl(F.col("dir"), F.lit(None).cast("double"))).otherwise(F.col("dir")),
+        STATUS: F.when(is_clean, F.lit("clean")).otherwise(F.lit("quarantine")),
+    })
+    out.write.mode("overwrite").partitionBy(STATUS).parquet(out_dir)
+
+
+def _read_status(spark, out_dir: str, status: str) -> DataFrame:
+    schema = T.StructType(list(TRACKING.fields) + [T.StructField("reason", T.StringType()),
+                                                   T.StructField(STATUS, T.StringType())])
+    # Partition pruning reads only the wanted folder; a missing folder gives no rows.
+    return spark.read.schema(schema).parquet(out_dir).where(F.col(STATUS) == status)
+
+
+def read_clean(spark, out_dir: str) -> DataFrame:
+    return _read_status(spark, out_dir, "clean").select(*[f.name for f in TRACKING.fields])
+
+
+def read_quarantine(spark, out_dir: str) -> DataFrame:
+    return _read_status(spark, out_dir, "quarantine").select(*[f.name for f in TRACKING.fields], "reason")

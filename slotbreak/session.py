@@ -26,6 +26,9 @@ def build_session(app_name: str = "slotbreak", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Prune the large side of a shuffle join by a bloom filter of the selective side
+        # (tracking joined to the few slot receivers of a play).
+        .config("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )

@@ -58,3 +58,18 @@ def test_display_frames_cover_animation_rows(spark, sf001):
     full = dj.play_display_frames(spark, sf001)
     assert full.count() == frames.count() > 0
     assert full.where("colour IS NULL").count() == 0
+
+
+def test_clean_and_quarantine_partition_distinct_keys(spark, sf001, tmp_path):
+    from slotbreak.operators import quality
+    from slotbreak.sources.tables import Tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = str(tmp_path / "cleaned")
+    quality.write_clean_and_quarantine(Tables(spark, folder).tracking, out)
+    clean = quality.read_clean(spark, out)
+    quarantine = quality.read_quarantine(spark, out)
+    keys = ["gameId", "playId", "nflId", "frameId"]
+    n_distinct = Tables(spark, folder).tracking.select(*keys).distinct().count()
+    assert clean.count() + quarantine.count() == n_distinct
+    assert quarantine.where("reason IS NULL").count() == 0
+    assert clean.join(quarantine, keys, "left_semi").count() == 0
