@@ -6,10 +6,18 @@ holds about 1,800 rows, so its state is small.  Every micro-batch emits the new
 summary of the plays it touched; the sink appends those updates, tagged with the
 batch id, to a change log (rewriting a batch's folder if it is replayed), and the
 current table is the latest update per play.
+
+By default a play's state is kept for the life of the query, so a late row changes
+its play's summary however late it comes.  A query over an unbounded feed can set
+``finalize_after_seconds``: a watermark on the row time then lets the state of a
+play go once event time has passed its last row by that much, which bounds the
+state to the plays still in progress.  Rows that arrive behind the watermark are
+dropped, so the summaries stay exact only for rows that are at most that late.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -29,7 +37,12 @@ STATE_SCHEMA = ("frames array<int>, entities array<bigint>, ball boolean, snap_f
                 "end_events array<string>, first_time timestamp_ntz, last_time timestamp_ntz")
 BALL = -1  # stands for the ball's NULL nflId inside the state's entity set
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(key, batches: Iterator[pd.DataFrame], state: GroupState,
+            lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        # The play's last summary was emitted when its state was last updated.
+        state.remove()
+        return
     if state.exists:
         frames, ents, ball, snap, end, ev, t0, t1 = state.get
         frames, ents, ev = set(frames or []), set(ents or []), set(ev or [])
@@ -55,23 +68,35 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             t0 = times.min() if t0 is None else min(t0, times.min())
             t1 = times.max() if t1 is None else max(t1, times.max())
     state.update((sorted(frames), sorted(ents), ball, snap, end, sorted(ev), t0, t1))
+    if lateness_ms is not None and t1 is not None:
+        last_ms = int(pd.Timestamp(t1).value // 1_000_000)
+        state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + lateness_ms)
     yield pd.DataFrame([{
         "gameId": key[0], "playId": key[1], "n_frames": len(frames), "snap_frame": snap, "end_frame": end,
         "end_event": min(ev) if ev else None, "n_entities": len(ents) + (1 if ball else 0),
         "first_time": t0, "last_time": t1}])
 
-def play_summary_updates(rows: DataFrame) -> DataFrame:
+def play_summary_updates(rows: DataFrame, finalize_after_seconds: int | None = None) -> DataFrame:
     ship_package(rows.sparkSession)
-    return (rows.groupBy("gameId", "playId")
-            .applyInPandasWithState(_update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+    if finalize_after_seconds is None:
+        return (rows.groupBy("gameId", "playId")
+                .applyInPandasWithState(_update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+    # Row times are wall-clock values read as UTC for the watermark.
+    timed = (rows.withColumn("_event_time", F.col("time").cast("timestamp"))
+             .withWatermark("_event_time", f"{int(finalize_after_seconds)} seconds"))
+    fn = functools.partial(_update, lateness_ms=int(finalize_after_seconds) * 1000)
+    return (timed.groupBy("gameId", "playId")
+            .applyInPandasWithState(fn, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
+
 
 def start_play_summary(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                       files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int | None = None, available_now: bool = True,
+                       finalize_after_seconds: int | None = None) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(log_dir, f"batch={batch_id}"))
 
-    updates = play_summary_updates(tracking_stream(spark, source_dir, files_per_trigger))
+    updates = play_summary_updates(tracking_stream(spark, source_dir, files_per_trigger), finalize_after_seconds)
     writer = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
