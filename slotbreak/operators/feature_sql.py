@@ -179,3 +179,17 @@ FEATURES_DEPTH_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """
 SELECT gameId, playId, nflId, period, start_break_play, club, yardsToGo, absoluteYardlineNumber,
        offenseFormation, receiverAlignment, dist_football, dist_outside, cb_align_x, cb_align_y
 FROM fperiod WHERE start_break_play IS NOT NULL"""
+
+ROUTE_MIX_BY_FORMATION_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """
+SELECT offenseFormation, receiverAlignment, direction_break, n_routes,
+       n_routes / sum(n_routes) OVER (PARTITION BY offenseFormation, receiverAlignment) AS share,
+       mean_break_depth, mean_dist_football
+FROM (SELECT offenseFormation, receiverAlignment, direction_break, count(*) AS n_routes,
+             avg(start_break_play) AS mean_break_depth, avg(dist_football) AS mean_dist_football
+      FROM features GROUP BY ALL)"""
+
+DEFENDER_LEVERAGE_BY_ROUTE_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """
+SELECT direction_break, count(*) AS n_routes, count(cb_align_x) AS n_with_defender,
+       avg(CASE WHEN cb_align_x IS NOT NULL THEN CAST(cb_align_x > 0 AS DOUBLE) END) AS outside_leverage_share,
+       avg(cb_align_x) AS mean_cb_align_x, avg(cb_align_y) AS mean_cushion
+FROM features GROUP BY direction_break"""

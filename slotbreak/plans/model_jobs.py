@@ -38,6 +38,16 @@ def slot_features_stored(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(spark, folder).select(*FEATURE_COLUMNS).withColumn("week", F.col("week").cast("int"))
 
 
+def route_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from slotbreak.operators.route_summary import route_mix_by_formation
+    return route_mix_by_formation(feature_table(spark, folder))
+
+
+def defender_leverage(spark: SparkSession, folder: str) -> DataFrame:
+    from slotbreak.operators.route_summary import defender_leverage_by_route
+    return defender_leverage_by_route(feature_table(spark, folder))
+
+
 def direction_rows(spark, folder) -> DataFrame:
     return features_direction(feature_table(spark, folder))
 

@@ -4,6 +4,7 @@ import pytest
 
 from slotbreak.operators import feature_sql as q
 from slotbreak.plans import feature_jobs as jobs
+from slotbreak.plans import model_jobs
 from tests.compare import assert_same
 
 CASES = [
@@ -18,6 +19,8 @@ CASES = [
     (jobs.slot_feature_rows, q.SLOT_FEATURES_SQL),
     (jobs.direction_model_table, q.FEATURES_DIRECTION_SQL),
     (jobs.depth_model_table, q.FEATURES_DEPTH_SQL),
+    (model_jobs.route_mix, q.ROUTE_MIX_BY_FORMATION_SQL),
+    (model_jobs.defender_leverage, q.DEFENDER_LEVERAGE_BY_ROUTE_SQL),
 ]
 
 

@@ -91,3 +91,15 @@ def test_window_frames_rounds_up(spark):
     df = spark.createDataFrame([(2.5,), (2.51,), (None,)], "t double")
     assert [r[0] for r in df.select(field.window_frames(F.col("t"))).collect()] == [25, 26, None]
     assert not math.isnan(field.OUTSIDE_CENTRE - 157 / 6)
+
+
+def test_field_marks(spark):
+    from slotbreak.operators.display import field_marks
+    rows = field_marks(spark).collect()
+    ticks = sorted({r.y for r in rows if r.kind == "tick"})
+    assert ticks == [float(v) for v in range(10, 111) if v % 5]
+    assert sum(1 for r in rows if r.kind == "tick") == 4 * len(ticks)
+    assert sorted(r.y for r in rows if r.kind == "line") == [float(v) for v in range(10, 111, 5)]
+    numbers = sorted((r.y, r.label) for r in rows if r.kind == "number" and r.x == 10.0)
+    assert numbers[0] == (20.0, "1 0") and numbers[4] == (60.0, "5 0") and len(numbers) == 9
+    assert {r.y for r in field_marks(spark, 30, 50).collect()} <= set(float(v) for v in range(30, 51))
