@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotbreak.ml.encoding import dummy_columns, dummy_levels
+from slotbreak.session import list_names, path_exists
 
 MISSING = -999.0
 KEY = ["gameId", "playId", "nflId"]
@@ -264,12 +265,8 @@ def resample_fits(task: Task, configs: dict[int, BoostConfig], matrix: DesignMat
 
 def read_predictions(spark, path: str, task: Task) -> DataFrame:
     """Out-of-fold predictions written by :func:`resample_fits` (empty when nothing was fitted)."""
-    if os.path.exists(path.replace("file:", "")) or not path.startswith(("/", "file:")):
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            if os.path.exists(path.replace("file:", "")):
-                raise
+    if path_exists(spark, path) and list_names(spark, path):
+        return spark.read.parquet(path)
     target = "double" if task.kind == "regression" else "string"
     scores = ", ".join(f"{c} double" for c in task.score_columns())
     schema = f"gameId bigint, playId bigint, nflId bigint, {task.target} {target}, {scores}, config int, repeat int, fold int"

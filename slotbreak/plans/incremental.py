@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotbreak.session import list_names, path_exists
+
 PLAY = ["gameId", "playId"]
 
 
@@ -26,12 +28,10 @@ def _marker(table_dir: str, week: int) -> str:
     return os.path.join(table_dir, "_finished", f"week={week}")
 
 
-def finished_weeks(table_dir: str) -> set[int]:
-    root = os.path.join(table_dir.replace("file:", ""), "_finished")
-    if not os.path.isdir(root):
-        return set()
-    return {int(d.split("=", 1)[1]) for d in os.listdir(root)
-            if d.startswith("week=") and os.path.exists(os.path.join(root, d, "_SUCCESS"))}
+def finished_weeks(spark: SparkSession, table_dir: str) -> set[int]:
+    root = os.path.join(table_dir, "_finished")
+    return {int(d.split("=", 1)[1]) for d in list_names(spark, root)
+            if d.startswith("week=") and path_exists(spark, os.path.join(root, d, "_SUCCESS"))}
 
 
 def write_weeks(df: DataFrame, table_dir: str) -> None:
@@ -46,7 +46,7 @@ def build_by_week(spark: SparkSession, weeks: list[int], features_of_week: Calla
 
     ``stop_after`` ends the run after that many weeks (used to pause a long backfill).
     """
-    done = finished_weeks(table_dir)
+    done = finished_weeks(spark, table_dir)
     processed = 0
     for w in sorted(weeks):
         if w in done:
@@ -60,7 +60,7 @@ def build_by_week(spark: SparkSession, weeks: list[int], features_of_week: Calla
 
 def read_finished(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rows of finished weeks only."""
-    weeks = sorted(finished_weeks(table_dir))
+    weeks = sorted(finished_weeks(spark, table_dir))
     data = spark.read.parquet(os.path.join(table_dir, "data"))
     return data.where(F.col("week").isin(weeks)).withColumn("week", F.col("week").cast("int"))
 

@@ -83,3 +83,23 @@ def ship_package(spark: SparkSession) -> None:
             root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
         sc.addPyFile(archive)
         _shipped.add(sc.applicationId)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path``; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
