@@ -96,19 +96,35 @@ def row_fingerprint(df: DataFrame) -> F.Column:
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
     """Type-7 quantiles (linear interpolation between order statistics) of a column.
 
-    Values are ranked with :func:`positions`; only the few rows at the needed ranks
-    reach the driver (two per probability).  NULL values are ignored; no values give NULLs.
+    Rows are first reduced to one row per distinct value with its count, so a value
+    shared by many rows is one row; running counts over the value order then give the
+    ranks each distinct value covers, and only the few values covering the needed
+    ranks (two per probability) reach the driver.  NULL and NaN values are ignored;
+    no values give NULLs.
     """
     vals = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    n = vals.count()
-    if n == 0:
+    counts = vals.groupBy("_v").agg(F.count("*").cast("double").alias("_n"))
+    n = counts.agg(F.sum("_n")).first()[0]
+    if not n:
         return [None for _ in probs]
+    n = int(n)
     wanted = {}
     for p in probs:
         h = (n - 1) * p + 1
         lo = int(h // 1)
         wanted[p] = (lo, min(lo + 1, n), h - lo)
     ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    picked = {int(r["_r"]): float(r["_v"]) for r in
-              positions(vals, ["_v"], name="_r").where(F.col("_r").isin(ranks)).collect()}
-    return [picked[lo] + frac * (picked[hi] - picked[lo]) for lo, hi, frac in wanted.values()]
+    ps = prefix_sums(counts, ["_v"], ["_n"])
+    covers = None
+    for r in ranks:
+        c = (F.col("cum__n") < F.lit(float(r))) & (F.lit(float(r)) <= F.col("cum__n") + F.col("_n"))
+        covers = c if covers is None else covers | c
+    picked_rows = ps.where(covers).select("_v", "cum__n", "_n").collect()
+
+    def at(rank: int) -> float:
+        for row in picked_rows:
+            if row["cum__n"] < rank <= row["cum__n"] + row["_n"]:
+                return float(row["_v"])
+        raise ValueError(f"rank {rank} not found")
+
+    return [at(lo) + frac * (at(hi) - at(lo)) for lo, hi, frac in wanted.values()]
