@@ -255,7 +255,7 @@ def resample_fits(task: Task, configs: dict[int, BoostConfig], matrix: DesignMat
             assess = folds.where((F.col("repeat") == r) & (F.col("fold") == k))
             pred = fit_and_score(task, cfg, matrix, analysis, assess, seed, keep)
             (pred.withColumns({"config": F.lit(cfg_id), "repeat": F.lit(r), "fold": F.lit(k)})
-             .write.mode("overwrite").parquet(os.path.join(out_path, f"config={cfg_id}", f"repeat={r}", f"fold={k}")))
+             .write.mode("errorifexists").parquet(os.path.join(out_path, f"config={cfg_id}", f"repeat={r}", f"fold={k}")))
         return go
 
     run_fits([one(c, cfg, r, k) for c, cfg in configs.items() for r, k in pairs], parallelism)

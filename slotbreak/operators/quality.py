@@ -103,7 +103,7 @@ def write_clean_and_quarantine(tracking: DataFrame, out_dir: str) -> None:
 
     The de-duplicated rows are computed once and written once, partitioned by
     ``status`` ('clean' or 'quarantine'); :func:`read_clean` and
-    :func:`read_quarantine` read one partition each.  Clean rows have NaN
+    :func:`read_quarantine` read one partition each.  ``out_dir`` must not exist yet.  Clean rows have NaN
     orientation or direction as NULL; quarantined rows keep their stored values.
     """
     distinct = _distinct_with_reason(tracking)
@@ -113,7 +113,7 @@ def write_clean_and_quarantine(tracking: DataFrame, out_dir: str) -> None:
         "dir": F.when(is_clean, F.nanvl(F.col("dir"), F.lit(None).cast("double"))).otherwise(F.col("dir")),
         STATUS: F.when(is_clean, F.lit("clean")).otherwise(F.lit("quarantine")),
     })
-    out.write.mode("overwrite").partitionBy(STATUS).parquet(out_dir)
+    out.write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)
 
 
 def _read_status(spark, out_dir: str, status: str) -> DataFrame:

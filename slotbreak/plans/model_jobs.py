@@ -175,7 +175,7 @@ def _tune(spark, folder, task: models.Task, train: DataFrame, design: TuningDesi
     rank = F.row_number().over(Window.orderBy(*order))  # one row per config: a bounded table
     trials = trials.withColumn("best", rank == 1)
     trials_path = os.path.join(out, "_trials")
-    trials.write.mode("overwrite").parquet(trials_path)
+    trials.write.mode("errorifexists").parquet(trials_path)
     trials = spark.read.parquet(trials_path)
     best = int(trials.where("best").select("config").first()[0])
     return Tuned(task.name, trials, oof, configs, best, matrix)
@@ -236,7 +236,7 @@ def _report_regression(pred: DataFrame) -> dict:
 
 def _keep(spark, name, folder, df: DataFrame) -> DataFrame:
     path = new_work_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -246,7 +246,7 @@ def _reported(spark, name: str, scored: "Scored") -> "Scored":
     path = new_work_folder(spark, f"{name}-metrics")
     names = sorted(scored.metrics)
     row = tuple(None if scored.metrics[k] is None else float(scored.metrics[k]) for k in names)
-    spark.createDataFrame([row], ", ".join(f"{k} double" for k in names)).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([row], ", ".join(f"{k} double" for k in names)).write.mode("errorifexists").parquet(path)
     scored.metrics_path = path
     return scored
 

@@ -23,7 +23,7 @@ def stored(spark: SparkSession, name: str, folder: str, build, partition_by: str
     with _lock:
         if key not in _stored:
             path = new_work_folder(spark, name)
-            writer = build().write.mode("overwrite")
+            writer = build().write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(path)

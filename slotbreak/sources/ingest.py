@@ -25,7 +25,7 @@ def tracking_with_week(tracking: DataFrame, games: DataFrame) -> DataFrame:
 def write_week_partitioned(df: DataFrame, path: str) -> None:
     (df.hint("rebalance", "week")
      .sortWithinPartitions("gameId", "playId", "nflId", "frameId")
-     .write.mode("overwrite").partitionBy("week").parquet(path))
+     .write.mode("errorifexists").partitionBy("week").parquet(path))
 
 
 def ingest_tracking(spark: SparkSession, tracking_path: str, games: DataFrame, out_path: str) -> DataFrame:
