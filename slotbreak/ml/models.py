@@ -32,6 +32,7 @@ from slotbreak.ml.encoding import dummy_columns, dummy_levels
 from slotbreak.session import list_names, path_exists
 
 MISSING = -999.0
+ROWS_PER_TRAINING_PARTITION = 250_000
 KEY = ["gameId", "playId", "nflId"]
 
 
@@ -206,6 +207,9 @@ def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix,
         else:
             consts = [float(stats[f"s{i}"]) if n else 1.0 / len(task.classes) for i in range(len(task.classes))]
         return sc.select(*keep, *[F.lit(v).alias(c) for v, c in zip(consts, cols)])
+    # Every boosting iteration runs a job per tree level over the training partitions; a
+    # small training set gets few partitions so that the jobs do not schedule empty tasks.
+    tr = tr.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
     if estimator is not None:
         model = estimator.fit(tr)
         out = model.transform(sc)

@@ -21,6 +21,7 @@ CASES = [
     (jobs.depth_model_table, q.FEATURES_DEPTH_SQL),
     (model_jobs.route_mix, q.ROUTE_MIX_BY_FORMATION_SQL),
     (model_jobs.defender_leverage, q.DEFENDER_LEVERAGE_BY_ROUTE_SQL),
+    (jobs.league_trend, q.INTRO_TREND_SQL),
 ]
 
 
