@@ -14,25 +14,30 @@ from slotbreak.sources.tables import Tables
 
 
 def feature_build(spark: SparkSession, folder: str) -> SlotFeatureBuild:
+    """The lazy feature-build plans over the tables of ``folder`` (NaN measures read as NULL)."""
     t = Tables(spark, folder)
     return SlotFeatureBuild(t.tracking_measures, t.plays, t.player_play, t.charting, t.pbp, t.games)
 
 
 def charting_with_game_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct charted play with the native gameId found through play-by-play."""
     t = Tables(spark, folder)
     return scope.charting_id_bridge(t.charting, t.pbp)
 
 
 def plays_in_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropbacks against man coverage that are not screens, trick plays or spikes."""
     t = Tables(spark, folder)
     return scope.play_scope(t.plays, t.charting, t.pbp)
 
 
 def plays_without_unused_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """plays without its run-game and outcome columns; fails if a named column is absent."""
     return scope.plays_column_cleanup(Tables(spark, folder).plays)
 
 
 def tracking_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tracking row with its player's route and coverage role (NULL roles for the ball)."""
     t = Tables(spark, folder)
     return roles.tracking_with_roles(t.tracking, t.player_play)
 
@@ -44,49 +49,60 @@ def normalized_tracking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lagged_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tracking row with the normalised position and speed of its entity five rows earlier."""
     return motion.half_second_lags(Tables(spark, folder).tracking)
 
 
 def entity_snap_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity with a SNAP row: the snap frame and the end of the tackle-box window."""
     t = Tables(spark, folder)
     return motion.snap_frames(t.tracking, t.plays)
 
 
 def formation_extent_at_snap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per in-scope play: lateral extent of offence and ball, and the ball's position, at the snap event."""
     b = feature_build(spark, folder)
     return slots.snap_formation_extent(b.tracking, b.scope)
 
 
 def slot_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot receivers of each in-scope play, one row per slot and snap-event frame."""
     return feature_build(spark, folder).slots_full.select(*slots.SLOT_COLUMNS)
 
 
 def slot_frame_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Post-snap frames of every slot inside its tackle-box window, labelled inside, outside or vert."""
     b = feature_build(spark, folder)
     return b.turns_full.select(*motion.ENTITY, "frameId", "ang_deg", "turn")
 
 
 def slot_route_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Route direction of every slot: inside, outside, both or vert."""
     return routes.route_direction(feature_build(spark, folder).labels)
 
 
 def slot_break_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Route direction and depth of the first break in that direction of every slot."""
     return routes.break_depth(feature_build(spark, folder).labels)
 
 
 def slot_coverage_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Alignment of the man defender assigned to each slot at the snap (NULL when none)."""
     return feature_build(spark, folder).coverage.select(*coverage.COVERAGE_COLUMNS)
 
 
 def slot_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The slot feature rows: labels, play context, coverage features and week."""
     return feature_build(spark, folder).features
 
 
 def direction_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows with their direction label, weeks 1-7 marked 'train' and 8-9 'test'."""
     return features.features_direction(feature_build(spark, folder).features)
 
 
 def depth_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows that have a break depth, with their period."""
     return features.features_depth(feature_build(spark, folder).features)
 
 

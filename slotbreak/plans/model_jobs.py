@@ -34,25 +34,30 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slot_features_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The slot feature table as stored, partitioned by week."""
     from slotbreak.operators.features import FEATURE_COLUMNS
     return feature_table(spark, folder).select(*FEATURE_COLUMNS).withColumn("week", F.col("week").cast("int"))
 
 
 def route_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Route mix per offensive formation and receiver alignment, from the stored feature table."""
     from slotbreak.operators.route_summary import route_mix_by_formation
     return route_mix_by_formation(feature_table(spark, folder))
 
 
 def defender_leverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Man-defender leverage per route direction, from the stored feature table."""
     from slotbreak.operators.route_summary import defender_leverage_by_route
     return defender_leverage_by_route(feature_table(spark, folder))
 
 
 def direction_rows(spark, folder) -> DataFrame:
+    """Direction model rows of the stored feature table."""
     return features_direction(feature_table(spark, folder))
 
 
 def depth_rows(spark, folder) -> DataFrame:
+    """Break-depth model rows of the stored feature table."""
     return features_depth(feature_table(spark, folder))
 
 
@@ -77,6 +82,7 @@ def depth_split_rows(spark: SparkSession, folder: str, seed: int = split.DEFAULT
 
 
 def direction4_split_rows(spark: SparkSession, folder: str, seed: int = split.DEFAULT_SEED) -> DataFrame:
+    """Four-class rows of the training weeks with a split stratified by label (stored)."""
     def build():
         rows = direction_rows(spark, folder).where(F.col("period") == "train")
         return split.stratified_split(rows, "direction_break", 0.8, seed)
@@ -84,33 +90,40 @@ def direction4_split_rows(spark: SparkSession, folder: str, seed: int = split.DE
 
 
 def folds_of(spark, folder, name: str, train: DataFrame, design: TuningDesign) -> DataFrame:
+    """Repeated fold assignment of ``train`` for one task (stored once per design)."""
     return stored(spark, f"folds-{name}-{design.folds}-{design.repeats}-{design.seed}", folder,
                   lambda: split.repeated_folds(train, design.folds, design.repeats, design.seed))
 
 
 def direction_split_job(spark, folder) -> DataFrame:
+    """Inside/outside rows of the training weeks with their 80/20 split."""
     return direction_split_rows(spark, folder).select(*KEY, "direction_break", "split")
 
 
 def depth_split_job(spark, folder) -> DataFrame:
+    """Break-depth rows of the training weeks with their depth quartile and split."""
     return depth_split_rows(spark, folder).select(*KEY, "start_break_play", "stratum", "split")
 
 
 def repeated_folds_job(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Fold of every training row of the direction split in each repeat."""
     train = direction_split_rows(spark, folder).where(F.col("split") == "train")
     return folds_of(spark, folder, "direction", train, design).select(*KEY, "repeat", "fold")
 
 
 def nominal_encoding_job(spark, folder) -> DataFrame:
+    """Treatment dummies of the nominal features of the direction rows, in long form."""
     return nominal_dummies_long(direction_rows(spark, folder), KEY, NOMINAL)
 
 
 def hash_split_job(spark, folder, seed: int = split.DEFAULT_SEED) -> DataFrame:
+    """Approximate 80/20 split of the plays of tracking by a seeded hash of the play key."""
     plays = Tables(spark, folder).tracking.select("gameId", "playId").distinct()
     return split.hash_split(plays, ["gameId", "playId"], 0.8, seed)
 
 
 def feature_auc_job(spark, folder) -> DataFrame:
+    """ROC AUC of each numeric feature alone for inside against outside breaks."""
     rows = direction_rows(spark, folder).where(F.col("direction_break").isin("inside", "outside"))
     a = metrics.feature_auc(rows, NUMERIC, "direction_break", ["inside", "outside"])
     a = a.where((F.col("class_i") == "inside") & (F.col("class_j") == "outside"))
@@ -122,6 +135,7 @@ def feature_auc_job(spark, folder) -> DataFrame:
 
 
 def pairwise_class_auc_job(spark, folder) -> DataFrame:
+    """ROC AUC of each numeric feature alone for every pair of route classes."""
     rows = direction_rows(spark, folder)
     a = metrics.feature_auc(rows, NUMERIC, "direction_break", ["both", "inside", "outside", "vert"])
     return a.where((F.col("class_i") < F.col("class_j")) & (F.col("n_i") > 0) & (F.col("n_j") > 0)).select(
@@ -182,6 +196,7 @@ def _tune(spark, folder, task: models.Task, train: DataFrame, design: TuningDesi
 
 
 def direction_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tuned:
+    """Tuning result of the inside/outside booster (computed once per session and design)."""
     def go():
         train = direction_split_rows(spark, folder, design.seed).where(F.col("split") == "train")
         return _tune(spark, folder, DIRECTION, train, design)
@@ -189,6 +204,7 @@ def direction_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tun
 
 
 def depth_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tuned:
+    """Tuning result of the break-depth booster (computed once per session and design)."""
     def go():
         train = depth_split_rows(spark, folder, design.seed).where(F.col("split") == "train")
         return _tune(spark, folder, DEPTH, train, design)
@@ -196,6 +212,7 @@ def depth_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tuned:
 
 
 def direction4_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tuned:
+    """Tuning result of the four-class booster (computed once per session and design)."""
     def go():
         train = direction4_split_rows(spark, folder, design.seed).where(F.col("split") == "train")
         return _tune(spark, folder, DIRECTION_4, train, design)
@@ -203,10 +220,12 @@ def direction4_tuned(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Tu
 
 
 def direction_tune_job(spark, folder) -> DataFrame:
+    """One row per configuration with its mean resampled ROC AUC and the chosen one."""
     return direction_tuned(spark, folder).trials.select("config", "mean_auc", "n", "best")
 
 
 def depth_tune_job(spark, folder) -> DataFrame:
+    """One row per configuration with its mean resampled RMSE, squared correlation and MAE."""
     return depth_tuned(spark, folder).trials.select("config", "mean_rmse", "mean_rsq", "mean_mae", "best")
 
 
@@ -252,6 +271,7 @@ def _reported(spark, name: str, scored: "Scored") -> "Scored":
 
 
 def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
+    """Chosen direction booster refitted on the split's training part, scored on its hold-out."""
     def go():
         tuned = direction_tuned(spark, folder, design)
         rows = direction_split_rows(spark, folder, design.seed)
@@ -263,6 +283,7 @@ def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
 
 
 def direction_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
+    """Chosen direction booster refitted on weeks 1-7, scored on weeks 8-9."""
     def go():
         tuned = direction_tuned(spark, folder, design)
         rows = direction_rows(spark, folder).where(F.col("direction_break").isin("inside", "outside"))
@@ -274,6 +295,7 @@ def direction_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN)
 
 
 def depth_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
+    """Chosen depth booster refitted on the split's training part, scored on its hold-out."""
     def go():
         tuned = depth_tuned(spark, folder, design)
         rows = depth_split_rows(spark, folder, design.seed)
@@ -285,6 +307,7 @@ def depth_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Score
 
 
 def depth_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
+    """Chosen depth booster refitted on weeks 1-7, scored on weeks 8-9."""
     def go():
         tuned = depth_tuned(spark, folder, design)
         rows = depth_rows(spark, folder)
@@ -296,6 +319,7 @@ def depth_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
 
 
 def direction4_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
+    """Chosen four-class booster refitted on its training part, scored on its hold-out."""
     def go():
         tuned = direction4_tuned(spark, folder, design)
         rows = direction4_split_rows(spark, folder, design.seed)
@@ -309,22 +333,27 @@ def direction4_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) ->
 
 
 def direction_holdout_job(spark, folder) -> DataFrame:
+    """Hold-out rows with their label and predicted probability of an inside break."""
     return direction_holdout(spark, folder).predictions.select(*KEY, "direction_break", "prob_inside")
 
 
 def direction_out_of_time_job(spark, folder) -> DataFrame:
+    """Weeks 8-9 rows with their label and predicted probability of an inside break."""
     return direction_out_of_time(spark, folder).predictions.select(*KEY, "direction_break", "prob_inside")
 
 
 def depth_holdout_job(spark, folder) -> DataFrame:
+    """Hold-out rows with their break depth and predicted depth."""
     return depth_holdout(spark, folder).predictions.select(*KEY, "start_break_play", "prediction")
 
 
 def depth_out_of_time_job(spark, folder) -> DataFrame:
+    """Weeks 8-9 rows with their break depth and predicted depth."""
     return depth_out_of_time(spark, folder).predictions.select(*KEY, "start_break_play", "prediction")
 
 
 def direction4_job(spark, folder) -> DataFrame:
+    """Hold-out rows with their label and the four class probabilities."""
     return direction4_holdout(spark, folder).predictions.select(
         *KEY, "direction_break", "prob_inside", "prob_outside", "prob_both", "prob_vert")
 
