@@ -29,20 +29,30 @@ def _any_nan(cols) -> F.Column:
 
 
 def tracking_quality_report(tracking: DataFrame) -> DataFrame:
-    """One row per check with the number of offending rows, plays or entities."""
+    """One row per check with the number of offending rows, plays or entities.
+
+    Tracking is read once and exchanged once, by entity.  Equal rows are first
+    collapsed with their multiplicity (grouping by every column reuses the entity
+    partitioning), then one per-entity aggregate yields every row-level count, and
+    the play-level checks run on the small per-entity table.
+    """
     cols = [f.name for f in TRACKING.fields]
     by_entity = tracking.select(*cols).repartition(*ENTITY)
-    repeated = (by_entity.groupBy(*cols).count()
-                .agg(F.sum(F.col("count") - 1).alias("repeated_row")))
-    rows = tracking.agg(
-        F.count_if(F.col("playDirection").isNull()).alias("null_play_direction"),
-        F.count_if(_any_nan(TRACKING_MEASURES)).alias("nan_measure"))
-    entities = by_entity.groupBy(*ENTITY).agg(
+    distinct_rows = by_entity.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    copies = F.col("_copies")
+    entities = distinct_rows.groupBy(*ENTITY).agg(
+        F.sum(copies - 1).alias("repeated_row"),
+        F.sum(F.when(F.col("playDirection").isNull(), copies).otherwise(0)).alias("null_play_direction"),
+        F.sum(F.when(_any_nan(TRACKING_MEASURES), copies).otherwise(0)).alias("nan_measure"),
         F.count_distinct("frameId").alias("n_frames"), F.min("frameId").alias("lo"),
         F.max("frameId").alias("hi"),
         F.bool_or(F.col("event") == "ball_snap").alias("has_ball_snap"),
         F.bool_or(F.col("frameType") == "SNAP").alias("has_snap_frame"))
-    gaps = entities.agg(F.count_if(F.col("n_frames") != F.col("hi") - F.col("lo") + 1).alias("frame_gap"))
+    row_checks = entities.agg(
+        F.sum("repeated_row").alias("repeated_row"),
+        F.sum("null_play_direction").alias("null_play_direction"),
+        F.sum("nan_measure").alias("nan_measure"),
+        F.count_if(F.col("n_frames") != F.col("hi") - F.col("lo") + 1).alias("frame_gap"))
     plays = (entities.groupBy("gameId", "playId")
              .agg(F.bool_or(F.col("nflId").isNull()).alias("ball"),
                   F.bool_or("has_ball_snap").alias("snap_event"),
@@ -50,11 +60,7 @@ def tracking_quality_report(tracking: DataFrame) -> DataFrame:
              .agg(F.count_if(~F.col("ball")).alias("play_without_ball"),
                   F.count_if(~F.coalesce(F.col("snap_event"), F.lit(False))).alias("play_without_ball_snap"),
                   F.count_if(~F.coalesce(F.col("snap_frame"), F.lit(False))).alias("play_without_snap_frame")))
-    parts = [_as_checks(repeated), _as_checks(rows), _as_checks(gaps), _as_checks(plays)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _as_checks(row_checks).unionByName(_as_checks(plays))
 
 
 def _as_checks(one_row: DataFrame) -> DataFrame:
