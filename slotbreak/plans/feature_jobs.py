@@ -7,6 +7,7 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotbreak.operators import coverage, features, motion, roles, routes, scope, slots, trend
 from slotbreak.operators.features import SlotFeatureBuild
@@ -19,6 +20,20 @@ def feature_build(spark: SparkSession, folder: str) -> SlotFeatureBuild:
     return SlotFeatureBuild(t.tracking_measures, t.plays, t.player_play, t.charting, t.pbp, t.games)
 
 
+def week_feature_build(spark: SparkSession, folder: str, weeks) -> SlotFeatureBuild:
+    """The feature build restricted to the games of ``weeks`` (for week-by-week runs and merges).
+
+    The games of the weeks are a short list (a few dozen per week), so the restriction
+    is a literal ``IN`` filter that reaches the Parquet scans of tracking and plays.
+    """
+    t = Tables(spark, folder)
+    games = [int(r[0]) for r in t.games.where(F.col("week").isin([int(w) for w in weeks]))
+             .select("gameId").distinct().collect()]
+    keep = F.col("gameId").isin(games)
+    return SlotFeatureBuild(t.tracking_measures.where(keep), t.plays.where(keep), t.player_play.where(keep),
+                            t.charting, t.pbp, t.games)
+
+
 def charting_with_game_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct charted play with the native gameId found through play-by-play."""
     t = Tables(spark, folder)
