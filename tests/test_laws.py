@@ -6,6 +6,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slotbreak.ml import encoding, explain, metrics, split, summaries
@@ -191,3 +193,17 @@ def test_permuted_copies_shuffle_one_column(spark):
         same_b = all(b == float(10 * k) for k, _, b in got)
         assert same_a == (var in ("b", explain.FULL_MODEL))
         assert same_b == (var in ("a", explain.FULL_MODEL))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["inside", "outside"]), st.integers(-3, 3)), min_size=2, max_size=30))
+def test_binary_auc_property(spark, rows):
+    df = spark.createDataFrame([(lab, float(v)) for lab, v in rows], "label string, score double")
+    got = metrics.binary_auc(df, "score", "label", "inside").collect()
+    pos = [float(v) for lab, v in rows if lab == "inside"]
+    neg = [float(v) for lab, v in rows if lab != "inside"]
+    want = brute_auc(pos, neg)
+    if want is None:
+        assert not got or got[0]["auc"] is None
+    else:
+        assert got[0]["auc"] == pytest.approx(want, abs=1e-12)
