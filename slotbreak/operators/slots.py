@@ -28,8 +28,11 @@ def snap_event_rows(tracking: DataFrame, scope: DataFrame) -> DataFrame:
 
     The event filter reaches the Parquet scan, so only a small share of tracking is read.
     """
+    # One exchange by play serves both the de-duplication (its key contains the play)
+    # and the per-play formation window that follows.
     rows = (tracking.where(F.col("event") == SNAP_EVENT)
             .select(*FRAME_KEY, "displayName", "club", "playDirection", "x", "y")
+            .repartition("gameId", "playId")
             .dropDuplicates(FRAME_KEY))
     rows = normalize_direction(rows)
     ctx = scope.select("gameId", "playId", "possessionTeam", "absoluteYardlineNumber", "timeInTackleBox")
