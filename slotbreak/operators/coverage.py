@@ -23,9 +23,10 @@ def man_defender_positions(tracking: DataFrame, player_play: DataFrame, slots: D
                  .select("gameId", "playId", F.col("nflId").alias("defender_nflId"), F.col(MATCHUP).alias("covered")))
     targets = slots.select("gameId", "playId", F.col("nflId").alias("covered")).distinct()
     defenders = defenders.join(targets, ["gameId", "playId", "covered"], "left_semi")
-    snap = (tracking.where(F.col("frameType") == "SNAP")
-            .select(*FRAME_KEY, "playDirection", "x", "y").dropDuplicates(FRAME_KEY))
-    snap = normalize_direction(snap)
+    # Repeated tracking rows need no de-duplication here: the choice below is a minimum,
+    # which copies do not change.  The few defender rows are joined first.
+    snap = normalize_direction(tracking.where(F.col("frameType") == "SNAP")
+                               .select(*FRAME_KEY, "playDirection", "x", "y"))
     placed = defenders.join(
         snap.select("gameId", "playId", F.col("nflId").alias("defender_nflId"), "frameId",
                     F.col("x").alias("cb_x"), F.col("y").alias("cb_y")),
