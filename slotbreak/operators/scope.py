@@ -36,13 +36,16 @@ def whole_number(text_col) -> F.Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
-def charting_id_bridge(charting: DataFrame, pbp: DataFrame) -> DataFrame:
+def charting_id_bridge(charting: DataFrame, pbp: DataFrame, season: int | None = None) -> DataFrame:
     """Each distinct charted play with the native gameId found through play-by-play.
 
     Repeated charting rows are copies of one another by key, so they are removed by
-    key.  The join is a left join: unmatched plays keep a NULL gameId.
+    key.  The join is a left join: unmatched plays keep a NULL gameId.  ``season``
+    restricts play-by-play to one season (the filter reaches the scan).
     """
     chart = charting.dropDuplicates(CHARTING_KEY)
+    if season is not None:
+        pbp = pbp.where(F.col("season") == F.lit(int(season)))
     bridge = pbp.select(
         F.col("game_id").alias("_game_code"), F.col("play_id").alias("_play_no"),
         whole_number(F.col("old_game_id")).alias("gameId"))
@@ -63,12 +66,12 @@ def charting_pass(bridged: DataFrame) -> DataFrame:
             .agg(F.bool_and(ok).alias("charting_ok")))
 
 
-def play_scope(plays: DataFrame, charting: DataFrame, pbp: DataFrame) -> DataFrame:
+def play_scope(plays: DataFrame, charting: DataFrame, pbp: DataFrame, season: int | None = None) -> DataFrame:
     """Dropbacks against man coverage that are not screens, trick plays or spikes.
 
     A NULL in any of the flags, or a play without charting, is out of scope.
     """
-    flags = charting_pass(charting_id_bridge(charting, pbp)).where("charting_ok")
+    flags = charting_pass(charting_id_bridge(charting, pbp, season)).where("charting_ok")
     base = plays.where(
         (F.col("isDropback") == F.lit(True)) & (F.col("pff_manZone") == F.lit("Man"))
         & (F.col("qbSpike") == F.lit(False)))
