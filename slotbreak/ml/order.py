@@ -6,6 +6,11 @@ in one partition), sorts each partition, computes running sums inside every
 partition with pandas, and adds the totals of all earlier partitions from a table
 with one row per partition.  The result is exact and the work stays spread over the
 cluster; ranks, positions within groups, quantiles and rank-sum AUCs build on it.
+
+When Spark's own size estimate of the input (the one it uses to decide broadcasts,
+an upper bound for scans, filters and aggregates) is below ``SMALL_INPUT_BYTES``,
+a plain window gives the same sums without the range partitioning and the
+checkpoint, whose fixed cost dominates on small tables.
 """
 
 from __future__ import annotations
@@ -30,6 +35,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``'s result, from the optimised plan."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                 group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over all rows before this one in the order.
@@ -38,6 +51,13 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[s
     arbitrary, but never split equal keys across partitions).  With ``group_cols`` the
     sums restart in every group.  Values are summed as doubles.
     """
+    if estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        # A small input: one window, bounded by the size check.
+        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        if group_cols:
+            w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({f"cum_{c}": F.coalesce(F.sum(F.col(c).cast("double")).over(w), F.lit(0.0))
+                               for c in value_cols})
     checkpoint_root(df.sparkSession)
     keys = list(group_cols) + list(order_cols)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)

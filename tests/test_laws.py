@@ -207,3 +207,17 @@ def test_binary_auc_property(spark, rows):
         assert not got or got[0]["auc"] is None
     else:
         assert got[0]["auc"] == pytest.approx(want, abs=1e-12)
+
+
+def test_distributed_prefix_sums_equal_the_window_form(spark, labelled, monkeypatch):
+    from slotbreak.ml import order
+    small = metrics.class_pair_auc(labelled, "score", "label", ["inside", "outside", "both"]).collect()
+    small_pos = sorted(rows_of(positions(labelled, ["nflId"], ["label"], "p"), "nflId", "p"))
+    monkeypatch.setattr(order, "SMALL_INPUT_BYTES", -1)
+    large = metrics.class_pair_auc(labelled, "score", "label", ["inside", "outside", "both"]).collect()
+    large_pos = sorted(rows_of(positions(labelled, ["nflId"], ["label"], "p"), "nflId", "p"))
+    def key(r):
+        return (r.class_i, r.class_j)
+    assert [(r.class_i, r.class_j, r.n_i, r.n_j, r.auc) for r in sorted(small, key=key)] == \
+           [(r.class_i, r.class_j, r.n_i, r.n_j, r.auc) for r in sorted(large, key=key)]
+    assert small_pos == large_pos
