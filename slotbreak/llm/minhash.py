@@ -98,6 +98,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     targets = spark.createDataFrame([(k, v) for k, v in follows.items()], f"last {docs.schema['doc_id'].dataType.simpleString()}, target int")
     before = texts.join(F.broadcast(targets), F.expr("doc_id <=> last")).select(F.col("target").alias("part"), F.lit(True).alias("context"), "doc_id", "text")
     rows = texts.select(part.alias("part"), F.lit(False).alias("context"), "doc_id", "text").union(before)
-    dealt = rows.repartition(n_parts, "part").sortWithinPartitions("part", F.desc("context"), "doc_id", "text")
+    dealt = rows.repartitionById(n_parts + 1, "part").sortWithinPartitions("part", F.desc("context"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_batches(dealt, _compared, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
