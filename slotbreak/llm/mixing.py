@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotbreak.llm.common import WORD, stored, text_of
 
 #: Documents to a range of random keys on average: the prefix sums sort one such range at a time.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
