@@ -18,7 +18,7 @@ SPACE = "▁"
 PRE_TOKEN = re.compile(" +[^ ]*")
 NO_RANK = np.iinfo(np.int64).max
 #: Pre-tokens kept with their ids in each Python worker; beyond that they are encoded again.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 NORMAL, UNKNOWN, CONTROL, BYTE, BPE = 1, 2, 3, 6, 2
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
