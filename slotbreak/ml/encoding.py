@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotbreak.ml.order import broadcast_if_small
 
 UNKNOWN = "unknown"
 
@@ -37,7 +36,7 @@ def nominal_dummies_long(df: DataFrame, key: Sequence[str], nominal: Sequence[st
     """One row per input row and non-reference level: dummy = column + '_' + level, value 0/1."""
     levels = level_table(df, nominal).where(~F.col("is_reference")).select("column", "level")
     cells = with_unknown(df.select(*key, *nominal), nominal).unpivot(list(key), list(nominal), "column", "value")
-    joined = cells.join(broadcast_if_small(levels), "column")
+    joined = cells.join(levels, "column")
     return joined.select(*key, F.concat(F.col("column"), F.lit("_"), F.col("level")).alias("dummy"),
                          (F.col("value") == F.col("level")).cast("int").alias("value"))
 

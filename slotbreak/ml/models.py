@@ -18,7 +18,7 @@ import math
 import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, OneVsRest
@@ -53,7 +53,8 @@ class BoostConfig:
                     minInstancesPerNode=int(self.min_n), minInfoGain=float(self.loss_reduction),
                     subsamplingRate=float(self.sample_size),
                     featureSubsetStrategy="all" if self.mtry is None else str(int(self.mtry)),
-                    stepSize=float(min(max(self.learn_rate, 1e-12), 1.0)), seed=seed, maxBins=64)
+                    stepSize=float(min(max(self.learn_rate, 1e-12), 1.0)), seed=seed, maxBins=64,
+                    **({"validationIndicatorCol": HELD} if self.trees > DEFAULT_BOOST.trees else {}))
 
 
 # Library defaults of a boosted-tree model that is fitted without tuning.
@@ -64,9 +65,8 @@ DEFAULT_BOOST = BoostConfig()
 class TuningDesign:
     """Size of the search: configurations, folds and repeats, and the parameter ranges.
 
-    The trees range is narrower than the usual 1-2000: an MLlib boosting iteration is
-    a set of Spark jobs (one per tree level), so the number of trees drives the cost of
-    every fit.  ``parallelism`` is the number of fits submitted at once from driver
+    ``trees`` is the most a fit may use: it ends once further trees no longer improve the
+    rows held out from it (see :func:`with_held_rows`).  ``parallelism`` is the number of fits submitted at once from driver
     threads; with small resamples most of a fit's time is job scheduling, so it may
     exceed the number of cores.
     """
@@ -75,7 +75,7 @@ class TuningDesign:
     folds: int = 5
     repeats: int = 3
     seed: int = 11042004
-    trees: tuple[int, int] = (1, 20)
+    trees: tuple[int, int] = (1, 2000)
     tree_depth: tuple[int, int] = (1, 15)
     min_n: tuple[int, int] = (2, 40)
     log10_loss_reduction: tuple[float, float] = (-10.0, 1.5)
@@ -142,6 +142,16 @@ class DesignMatrix:
         return out.drop(*inputs)
 
 
+HELD = "_held"
+
+
+def with_held_rows(train: DataFrame) -> DataFrame:
+    """Mark about a fifth of the rows, at least one, by which boosting decides when to stop."""
+    order = F.xxhash64("features", "label")
+    least = train.agg(F.min(order)).first()[0]
+    return train.withColumn(HELD, (F.pmod(order, F.lit(5)) == 0) | (order == F.lit(least)))
+
+
 def binary_model(config: BoostConfig, seed: int):
     return GBTClassifier(featuresCol="features", labelCol="label", **config.params(seed))
 
@@ -210,6 +220,12 @@ def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix,
     # Every boosting iteration runs a job per tree level over the training partitions; a
     # small training set gets few partitions so that the jobs do not schedule empty tasks.
     tr = tr.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    if estimator is None and config.trees > DEFAULT_BOOST.trees:
+        tr = with_held_rows(tr)
+        rest = tr.where(~F.col(HELD)).agg(F.count("*"), F.countDistinct("label")).first()
+        if rest[0] < 2 or (task.kind != "regression" and rest[1] < k):
+            # Too few rows to hold any out: a short fit instead.
+            config = replace(config, trees=DEFAULT_BOOST.trees)
     if estimator is not None:
         model = estimator.fit(tr)
         out = model.transform(sc)
@@ -227,7 +243,9 @@ def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix,
     model = multiclass_model(config, seed).fit(tr)
     out = model.transform(sc).withColumn("_raw", vector_to_array("rawPrediction"))
     # One-vs-rest margins turned into per-class probabilities that sum to one.
-    ps = [1 / (1 + F.exp(-2 * F.col("_raw")[i])) for i in range(len(task.classes))]
+    # A class without training rows has probability 0.
+    ps = [1 / (1 + F.exp(-2 * F.get("_raw", F.lit(i)))) if stats[f"s{i}"] else F.lit(0.0)
+          for i in range(len(task.classes))]
     total = ps[0]
     for p in ps[1:]:
         total = total + p

@@ -1,48 +1,23 @@
 """Exact ordered statistics without a single-task window.
 
 A window ordered over a whole table, or over a large group, runs in one task.
-:func:`prefix_sums` instead range-partitions the rows by the order (equal keys stay
-in one partition), sorts each partition, computes running sums inside every
-partition with pandas, and adds the totals of all earlier partitions from a table
-with one row per partition.  The result is exact and the work stays spread over the
-cluster; ranks, positions within groups, quantiles and rank-sum AUCs build on it.
-
-When Spark's own size estimate of the input (the one it uses to decide broadcasts,
-an upper bound for scans, filters and aggregates) is below ``SMALL_INPUT_BYTES``,
-a plain window gives the same sums without the range partitioning and the
-checkpoint, whose fixed cost dominates on small tables.
+:func:`prefix_sums` instead range-partitions the rows by the order, so that equal keys
+stay in one range, computes running sums inside every range with a window, and adds the
+totals of all earlier ranges from a table with one row per range.  The result is exact
+and the work stays spread over the cluster; ranks, positions within groups, quantiles
+and rank-sum AUCs build on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slotbreak.session import checkpoint_root
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of ``df``'s result, from the optimised plan."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                 group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over all rows before this one in the order.
@@ -51,47 +26,25 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[s
     arbitrary, but never split equal keys across partitions).  With ``group_cols`` the
     sums restart in every group.  Values are summed as doubles.
     """
-    if estimated_bytes(df) <= SMALL_INPUT_BYTES:
-        # A small input: one window, bounded by the size check.
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        if group_cols:
-            w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumns({f"cum_{c}": F.coalesce(F.sum(F.col(c).cast("double")).over(w), F.lit(0.0))
-                               for c in value_cols})
     checkpoint_root(df.sparkSession)
     keys = list(group_cols) + list(order_cols)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    fields = list(df.schema.fields) + [T.StructField("_pid", T.IntegerType())] + [
-        T.StructField(f"_loc_{c}", T.DoubleType()) for c in value_cols]
-    schema = T.StructType(fields)
-    vals = list(value_cols)
-
-    def running(batches):
-        pid = TaskContext.get().partitionId()
-        carry = {c: 0.0 for c in vals}
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_pid"] = pid
-            for c in vals:
-                v = pd.to_numeric(pdf[c]).fillna(0).astype("float64")
-                pdf[f"_loc_{c}"] = v.cumsum() - v + carry[c]
-                carry[c] += float(v.sum())
-            yield pdf
-
-    local = ranged.mapInPandas(running, schema).checkpoint()
-    totals = local.groupBy("_pid").agg(*[F.sum(F.col(c).cast("double")).alias(f"_tot_{c}") for c in vals])
+    # The checkpoint keeps the ranges as they were dealt, whatever is read from them later.
+    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    values = {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in value_cols}
+    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_tot_{c}") for c, v in values.items()])
     offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0.0)).alias(f"_off_{c}")
-                                      for c in vals])
-    # One row per partition: a bounded table.
-    out = local.join(F.broadcast(offsets), "_pid")
-    out = out.withColumns({f"cum_{c}": F.col(f"_off_{c}") + F.col(f"_loc_{c}") for c in vals})
+                                      for c in value_cols])
+    out = ranged.join(offsets, "_pid").withColumns(
+        {f"cum_{c}": F.col(f"_off_{c}") + F.coalesce(F.sum(v).over(within), F.lit(0.0)) for c, v in values.items()})
     if group_cols:
-        starts = out.groupBy(*group_cols).agg(*[F.min(f"cum_{c}").alias(f"_start_{c}") for c in vals])
-        out = out.join(starts, list(group_cols))
-        out = out.withColumns({f"cum_{c}": F.col(f"cum_{c}") - F.col(f"_start_{c}") for c in vals})
-        out = out.drop(*[f"_start_{c}" for c in vals])
-    return out.drop("_pid", *[f"_loc_{c}" for c in vals], *[f"_off_{c}" for c in vals])
+        starts = out.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group_cols]).agg(
+            *[F.min(f"cum_{c}").alias(f"_start_{c}") for c in value_cols])
+        same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols]
+        out = out.join(starts, same).withColumns(
+            {f"cum_{c}": F.col(f"cum_{c}") - F.col(f"_start_{c}") for c in value_cols})
+    return out.select(*df.columns, *[f"cum_{c}" for c in value_cols])
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),

@@ -80,8 +80,8 @@ def quarantine_reason(df: DataFrame) -> F.Column:
 
 def _distinct_with_reason(tracking: DataFrame) -> DataFrame:
     cols = [f.name for f in TRACKING.fields]
-    # Repeated rows share their frame key (copies of one another), so the key decides.
-    return tracking.select(*cols).dropDuplicates(FRAME_KEY).withColumn("reason", quarantine_reason(tracking))
+    # Rows with one frame key are copies of one another, equal in every column.
+    return tracking.select(*cols).distinct().withColumn("reason", quarantine_reason(tracking))
 
 
 def _cleaned_angles(df: DataFrame) -> DataFrame:

@@ -11,29 +11,31 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotbreak.session import new_work_folder
+from slotbreak.session import content_version, new_work_folder
 
-_stored: dict[tuple, str] = {}
+_stored: dict[tuple, object] = {}
 _lock = threading.RLock()
 
 
 def stored(spark: SparkSession, name: str, folder: str, build, partition_by: str | None = None) -> DataFrame:
-    """Write ``build()`` once per (session, name, folder) and return the stored table."""
-    key = (spark.sparkContext.applicationId, name, folder)
+    """Write ``build()`` once per (session, name, content of the folder) and return the stored table."""
+    key = (spark.sparkContext.applicationId, name, folder, content_version(spark, folder))
     with _lock:
         if key not in _stored:
             path = new_work_folder(spark, name)
-            writer = build().write.mode("errorifexists")
+            table = build()
+            writer = table.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(path)
-            _stored[key] = path
-    return spark.read.parquet(_stored[key])
+            _stored[key] = path, table.schema
+    path, schema = _stored[key]
+    return spark.read.schema(schema).parquet(path)
 
 
 def remember(spark: SparkSession, name: str, folder: str, compute):
-    """Compute a small Python value once per (session, name, folder)."""
-    key = (spark.sparkContext.applicationId, name, folder)
+    """Compute a small Python value once per (session, name, content of the folder)."""
+    key = (spark.sparkContext.applicationId, name, folder, content_version(spark, folder))
     with _lock:
         if key not in _stored:
             _stored[key] = compute()

@@ -97,6 +97,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of the files below ``path``, which change when data arrives."""
+    fs, p = _fs_path(spark, path)
+    summary = fs.getContentSummary(p)
+    return int(summary.getLength()), int(summary.getFileCount())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
     fs, p = _fs_path(spark, path)

@@ -24,7 +24,8 @@ def tracking_with_week(tracking: DataFrame, games: DataFrame) -> DataFrame:
 
 def write_week_partitioned(df: DataFrame, path: str) -> None:
     (df.hint("rebalance", "week")
-     .sortWithinPartitions("gameId", "playId", "nflId", "frameId")
+     # The write sorts by week; sorted so already, the rows keep the order of the plays.
+     .sortWithinPartitions("week", "gameId", "playId", "nflId", "frameId")
      .write.mode("errorifexists").partitionBy("week").parquet(path))
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slotbreak.ml import encoding, explain, metrics, split, summaries
-from slotbreak.ml.order import exact_quantiles, positions
+from slotbreak.ml.order import exact_quantiles, positions, prefix_sums
 
 
 def rows_of(df, *cols):
@@ -209,15 +209,13 @@ def test_binary_auc_property(spark, rows):
         assert got[0]["auc"] == pytest.approx(want, abs=1e-12)
 
 
-def test_distributed_prefix_sums_equal_the_window_form(spark, labelled, monkeypatch):
-    from slotbreak.ml import order
-    small = metrics.class_pair_auc(labelled, "score", "label", ["inside", "outside", "both"]).collect()
-    small_pos = sorted(rows_of(positions(labelled, ["nflId"], ["label"], "p"), "nflId", "p"))
-    monkeypatch.setattr(order, "SMALL_INPUT_BYTES", -1)
-    large = metrics.class_pair_auc(labelled, "score", "label", ["inside", "outside", "both"]).collect()
-    large_pos = sorted(rows_of(positions(labelled, ["nflId"], ["label"], "p"), "nflId", "p"))
-    def key(r):
-        return (r.class_i, r.class_j)
-    assert [(r.class_i, r.class_j, r.n_i, r.n_j, r.auc) for r in sorted(small, key=key)] == \
-           [(r.class_i, r.class_j, r.n_i, r.n_j, r.auc) for r in sorted(large, key=key)]
-    assert small_pos == large_pos
+def test_prefix_sums_keep_every_row(spark):
+    rows = [(g, i, v) for i, (g, v) in enumerate([(None, 1.0), ("a", float("nan")), ("a", 2.0), (None, None), ("b", 3.0)] * 20)]
+    df = spark.createDataFrame(rows, "g string, i int, v double").repartition(7)
+    got = {r.i: r for r in prefix_sums(df, ["i"], ["v"], ["g"]).collect()}
+    assert len(got) == len(rows)
+    sums = {}
+    for g, i, v in rows:
+        assert got[i].g == g and got[i].cum_v == sums.get(g, 0.0)
+        assert got[i].v == v or (v != v and got[i].v != got[i].v)
+        sums[g] = sums.get(g, 0.0) + (v if v is not None and v == v else 0.0)
