@@ -200,13 +200,13 @@ INTRO_TREND_SQL = "WITH" + _TRK + """,
 scope AS (SELECT gameId, playId, possessionTeam, absoluteYardlineNumber, timeInTackleBox
           FROM plays WHERE isDropback = true),""" + _SLOTS.lstrip() + """,
 wk AS (SELECT DISTINCT ON (gameId) gameId, season, week FROM games),
-p AS (SELECT pl.*, wk.season FROM plays pl LEFT JOIN wk USING (gameId)),
-zone AS (SELECT season, count(*) AS n_plays,
+p AS (SELECT pl.*, wk.season, wk.week FROM plays pl LEFT JOIN wk USING (gameId)),
+zone AS (SELECT season, week, count(*) AS n_plays,
                 avg(CASE WHEN pff_manZone IS NOT NULL THEN CAST(pff_manZone = 'Zone' AS DOUBLE) END) AS zone_rate
-         FROM p GROUP BY season),
+         FROM p GROUP BY season, week),
 withslot AS (SELECT DISTINCT gameId, playId FROM slots),
-slot AS (SELECT p.season, count(*) AS n_dropbacks,
+slot AS (SELECT p.season, p.week, count(*) AS n_dropbacks,
                 avg(CASE WHEN w.gameId IS NOT NULL THEN 1.0 ELSE 0.0 END) AS slot_rate
          FROM p LEFT JOIN withslot w ON w.gameId = p.gameId AND w.playId = p.playId
-         WHERE p.isDropback = true GROUP BY p.season)
-SELECT zone.season, n_plays, zone_rate, n_dropbacks, slot_rate FROM zone LEFT JOIN slot USING (season)"""
+         WHERE p.isDropback = true GROUP BY p.season, p.week)
+SELECT zone.season, zone.week, n_plays, zone_rate, n_dropbacks, slot_rate FROM zone LEFT JOIN slot USING (season, week)"""

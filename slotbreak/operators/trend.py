@@ -1,6 +1,6 @@
 """League trend behind the study's introduction, derived from the tables.
 
-Per season (optionally per season and week): the share of plays with zone
+Per season and week (or per season): the share of plays with zone
 coverage, and the share of dropbacks that have at least one slot receiver at the snap (slot rule of
 :mod:`slotbreak.operators.slots`, applied to every dropback rather than only to
 plays in the study's scope).
@@ -15,7 +15,7 @@ from slotbreak.operators import slots
 
 
 def coverage_and_slot_trend(tracking: DataFrame, plays: DataFrame, player_play: DataFrame,
-                            games: DataFrame, by=("season",)) -> DataFrame:
+                            games: DataFrame, by=("season", "week")) -> DataFrame:
     """One row per ``by`` group (columns of games: season, week)."""
     by = list(by)
     weeks = games.select("gameId", "season", "week").dropDuplicates(["gameId"])

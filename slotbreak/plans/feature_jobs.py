@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbreak.operators import coverage, features, motion, roles, routes, scope, slots, trend
+from slotbreak.operators import coverage, features, motion, roles, route_summary, routes, scope, slots, trend
 from slotbreak.operators.features import SlotFeatureBuild
 from slotbreak.sources.tables import Tables
 
@@ -125,3 +125,16 @@ def league_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per season and week: zone-coverage rate of all plays and slot rate of all dropbacks."""
     t = Tables(spark, folder)
     return trend.coverage_and_slot_trend(t.tracking_measures, t.plays, t.player_play, t.games)
+
+
+def play_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per in-scope play: slot receivers by route direction and their mean break depth."""
+    b, t = feature_build(spark, folder), Tables(spark, folder)
+    plays = t.plays.select("gameId", "playId", "possessionTeam").dropDuplicates(["gameId", "playId"])
+    in_scope = plays.join(b.scope.select("gameId", "playId"), ["gameId", "playId"], "left_semi")
+    return route_summary.play_route_summary(in_scope, b.slots_full, routes.break_depth(b.labels), t.games)
+
+
+def depth_by_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Break depth of inside and outside slot routes by down and distance to go."""
+    return route_summary.break_depth_by_down(routes.break_depth(feature_build(spark, folder).labels), Tables(spark, folder).plays)
