@@ -41,10 +41,11 @@ def quartile_strata(df: DataFrame, value: str) -> tuple[DataFrame, list]:
 
 
 def repeated_folds(df: DataFrame, folds: int = 5, repeats: int = 3, seed: int = DEFAULT_SEED,
-                   key: Sequence[str] = KEY) -> DataFrame:
+                   key: Sequence[str] = KEY, spread: str | None = None) -> DataFrame:
     """One row per input row and repeat with ``fold`` 1..folds; fold sizes differ by at most one.
 
-    Rows are ordered by a hash of (seed, repeat, key) and dealt round-robin into folds.
+    Rows are ordered by a hash of (seed, repeat, key) and dealt round-robin into folds.  With
+    ``spread`` they are ordered by that column first, so that each fold gets its share of every value.
     The repeats are stacked with a union, so each row is copied ``repeats`` times only.
     """
     base = df.withColumn("_tie", row_fingerprint(df))
@@ -52,7 +53,7 @@ def repeated_folds(df: DataFrame, folds: int = 5, repeats: int = 3, seed: int =
     for r in range(1, repeats + 1):
         part = base.withColumns({"repeat": F.lit(r), "_h": seeded_hash(f"{seed}:{r}", *key)})
         stacked = part if stacked is None else stacked.unionByName(part)
-    ranked = positions(stacked, ["_h", "_tie"], group_cols=["repeat"], name="_pos")
+    ranked = positions(stacked, [*([spread] if spread else []), "_h", "_tie"], group_cols=["repeat"], name="_pos")
     return ranked.withColumn("fold", (((F.col("_pos") - 1) % folds) + 1).cast("int")).drop("_h", "_tie", "_pos")
 
 

@@ -42,10 +42,11 @@ class SlotFeatureBuild:
     charting: DataFrame
     pbp: DataFrame
     games: DataFrame
+    coverages: tuple[str, ...] = ("Man",)
 
     @cached_property
     def scope(self) -> DataFrame:
-        return scope.play_scope(self.plays, self.charting, self.pbp)
+        return scope.play_scope(self.plays, self.charting, self.pbp, coverages=self.coverages)
 
     @cached_property
     def slots_full(self) -> DataFrame:

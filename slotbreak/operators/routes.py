@@ -27,7 +27,7 @@ def slot_entities(slots_full: DataFrame) -> DataFrame:
 def frame_turns_full(tracking: DataFrame, slots_full: DataFrame) -> DataFrame:
     """Post-snap frames of each slot inside its tackle-box window with angle and turn label."""
     ents = slot_entities(slots_full)
-    rows = (tracking.select(*FRAME_KEY, "frameType", "playDirection", "x", "y", "s")
+    rows = (tracking.select(*FRAME_KEY, "displayName", "frameType", "playDirection", "x", "y", "s")
             .join(ents, ENTITY, "inner")
             .repartition(*ENTITY)
             .dropDuplicates(FRAME_KEY))

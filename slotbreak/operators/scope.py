@@ -66,14 +66,15 @@ def charting_pass(bridged: DataFrame) -> DataFrame:
             .agg(F.bool_and(ok).alias("charting_ok")))
 
 
-def play_scope(plays: DataFrame, charting: DataFrame, pbp: DataFrame, season: int | None = None) -> DataFrame:
-    """Dropbacks against man coverage that are not screens, trick plays or spikes.
+def play_scope(plays: DataFrame, charting: DataFrame, pbp: DataFrame, season: int | None = None,
+               coverages: tuple[str, ...] = ("Man",)) -> DataFrame:
+    """Dropbacks against man coverage (or the given ``coverages``) that are not screens, trick plays or spikes.
 
     A NULL in any of the flags, or a play without charting, is out of scope.
     """
     flags = charting_pass(charting_id_bridge(charting, pbp, season)).where("charting_ok")
     base = plays.where(
-        (F.col("isDropback") == F.lit(True)) & (F.col("pff_manZone") == F.lit("Man"))
+        (F.col("isDropback") == F.lit(True)) & F.col("pff_manZone").isin(*coverages)
         & (F.col("qbSpike") == F.lit(False)))
     return base.join(flags, ["gameId", "playId"], "left_semi").select(*SCOPE_COLUMNS)
 

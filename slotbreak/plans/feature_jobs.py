@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbreak.operators import coverage, features, motion, roles, route_summary, routes, scope, slots, trend
+from slotbreak.operators import coverage, features, motion, roles, route_summary, routes, scope, slots, study_reports, trend
 from slotbreak.operators.features import SlotFeatureBuild
 from slotbreak.sources.tables import Tables
 
@@ -138,3 +138,34 @@ def play_routes(spark: SparkSession, folder: str) -> DataFrame:
 def depth_by_down(spark: SparkSession, folder: str) -> DataFrame:
     """Break depth of inside and outside slot routes by down and distance to go."""
     return route_summary.break_depth_by_down(routes.break_depth(feature_build(spark, folder).labels), Tables(spark, folder).plays)
+
+
+def routes_against_coverages(spark: SparkSession, folder: str) -> DataFrame:
+    """Share and mean depth of each route direction against man and against zone coverage."""
+    t = Tables(spark, folder)
+    b = SlotFeatureBuild(t.tracking_measures, t.plays, t.player_play, t.charting, t.pbp, t.games, coverages=("Man", "Zone"))
+    return study_reports.routes_by_coverage(routes.break_depth(b.labels), t.plays)
+
+
+def charted_routes_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """Route directions derived from tracking beside the routes charted by hand."""
+    return study_reports.charted_route_agreement(routes.break_depth(feature_build(spark, folder).labels), Tables(spark, folder).player_play)
+
+
+def plays_left_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of plays that each rule of the study leaves and removes."""
+    b, t = feature_build(spark, folder), Tables(spark, folder)
+    slot_rows = b.coverage.select(*motion.ENTITY, "cb_align_x").join(b.labels, motion.ENTITY, "left")
+    return study_reports.scope_attrition(t.plays, scope.charting_id_bridge(t.charting, t.pbp), slot_rows)
+
+
+def opponent_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Before each game: the routes of the opponent's slot receivers in earlier weeks."""
+    t = Tables(spark, folder)
+    return study_reports.opponent_slot_report(routes.break_depth(feature_build(spark, folder).labels), t.plays, t.games, t.players)
+
+
+def break_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text to show over each slot receiver on every frame of the route."""
+    b = feature_build(spark, folder)
+    return study_reports.break_overlay_text(b.turns_full, b.labels)

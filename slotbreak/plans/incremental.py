@@ -7,8 +7,8 @@ weeks and redoes the unfinished one; readers only see finished weeks.
 
 ``merge_delivery`` replaces the stored rows of every play present in a delivery by
 the delivery's rows, inserts new plays and keeps all other rows.  Only the week
-partitions that hold delivered plays are rewritten; rerunning the same merge gives
-the same table.
+partitions that hold delivered plays are rewritten, also those that lose all their
+rows; rerunning the same merge gives the same table.
 """
 
 from __future__ import annotations
@@ -65,13 +65,22 @@ def read_finished(spark: SparkSession, table_dir: str) -> DataFrame:
     return data.where(F.col("week").isin(weeks)).withColumn("week", F.col("week").cast("int"))
 
 
-def merge_delivery(spark: SparkSession, table_dir: str, delivery: DataFrame) -> None:
-    """Replace stored rows of delivered plays by the delivery's rows, rewriting only touched weeks."""
+def merge_delivery(spark: SparkSession, table_dir: str, delivery: DataFrame, plays: DataFrame | None = None) -> None:
+    """Replace stored rows of delivered plays by the delivery's rows, rewriting only touched weeks.
+
+    ``plays`` (gameId, playId) names all delivered plays, also those that yield no rows any
+    more; by default they are the plays of ``delivery``.
+    """
     data_dir = os.path.join(table_dir, "data")
-    current = spark.read.parquet(data_dir).withColumn("week", F.col("week").cast("int"))
-    plays = delivery.select(*PLAY).distinct()
+    # A table without any week yet has no files to take a schema from.
+    reader = spark.read if any(n.startswith("week=") for n in list_names(spark, data_dir)) else spark.read.schema(delivery.schema)
+    current = reader.parquet(data_dir).withColumn("week", F.col("week").cast("int"))
+    plays = (delivery if plays is None else plays).select(*PLAY).distinct()
     touched = (delivery.select("week").union(current.join(plays, PLAY, "left_semi").select("week"))
-               .distinct())
+               .distinct()).checkpoint()
     kept = (current.join(touched, "week", "left_semi").join(plays, PLAY, "left_anti"))
     merged = kept.unionByName(delivery.select(*current.columns)).checkpoint()
     write_weeks(merged, table_dir)
+    # A dynamic overwrite leaves weeks without new rows as they are.
+    for (week,) in touched.join(merged, "week", "left_anti").collect():
+        merged.limit(0).drop("week").write.mode("overwrite").parquet(os.path.join(data_dir, f"week={week}"))

@@ -90,9 +90,13 @@ def direction4_split_rows(spark: SparkSession, folder: str, seed: int = split.DE
 
 
 def folds_of(spark, folder, name: str, train: DataFrame, design: TuningDesign) -> DataFrame:
-    """Repeated fold assignment of ``train`` for one task (stored once per design)."""
+    """Repeated fold assignment of ``train`` for one task (stored once per design).
+
+    The classes, or the quartiles of the depth, are spread over the folds.
+    """
+    spread = "direction_break" if "direction_break" in train.columns else "stratum"
     return stored(spark, f"folds-{name}-{design.folds}-{design.repeats}-{design.seed}", folder,
-                  lambda: split.repeated_folds(train, design.folds, design.repeats, design.seed))
+                  lambda: split.repeated_folds(train, design.folds, design.repeats, design.seed, spread=spread))
 
 
 def direction_split_job(spark, folder) -> DataFrame:
@@ -168,24 +172,23 @@ def _tune(spark, folder, task: models.Task, train: DataFrame, design: TuningDesi
     if task.kind == "binary":
         per = metrics.binary_auc(oof, task.score_columns()[0], task.target, task.classes[1],
                                  ["config", "repeat", "fold"])
-        trials = per.groupBy("config").agg(F.avg("auc").alias("mean_auc"), F.count("*").cast("int").alias("n"))
+        trials = per.groupBy("config").agg(F.avg("auc").alias("mean_auc"), F.count("auc").cast("int").alias("n"))
         order = [F.desc_nulls_last("mean_auc"), F.asc("config")]
     elif task.kind == "multiclass":
         per = metrics.hand_till_auc(oof, task.target, {c: f"prob_{c}" for c in task.classes},
                                     ["config", "repeat", "fold"])
         resamples = oof.select("config", "repeat", "fold").distinct()
         per = resamples.join(per, ["config", "repeat", "fold"], "left")
-        trials = per.groupBy("config").agg(F.avg("auc").alias("mean_auc"), F.count("*").cast("int").alias("n"))
+        trials = per.groupBy("config").agg(F.avg("auc").alias("mean_auc"), F.count("auc").cast("int").alias("n"))
         order = [F.desc_nulls_last("mean_auc"), F.asc("config")]
     else:
         per = metrics.regression_metrics(oof, task.target, "prediction", ["config", "repeat", "fold"])
         trials = per.groupBy("config").agg(F.avg("rmse").alias("mean_rmse"), F.avg("rsq").alias("mean_rsq"),
                                            F.avg("mae").alias("mean_mae"), F.count("*").cast("int").alias("n"))
         order = [F.asc_nulls_last("mean_rmse"), F.asc("config")]
-    # Every config keeps a row, with NULL metrics when no resample could be scored.
+    # Every config keeps a row, with NULL metrics and n = 0 when no resample could be scored.
     all_configs = spark.createDataFrame([(c,) for c in configs], "config int")
-    trials = all_configs.join(trials.drop("n"), "config", "left").withColumn(
-        "n", F.lit(design.folds * design.repeats).cast("int"))
+    trials = all_configs.join(trials, "config", "left").na.fill(0, ["n"])
     rank = F.row_number().over(Window.orderBy(*order))  # one row per config: a bounded table
     trials = trials.withColumn("best", rank == 1)
     trials_path = os.path.join(out, "_trials")
