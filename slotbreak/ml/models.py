@@ -14,6 +14,7 @@ afterwards from that table in one distributed pass.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Sequence
@@ -21,11 +22,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest, OneVsRestModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbreak.ml.encoding import dummy_columns, dummy_levels
@@ -195,61 +196,89 @@ DIRECTION_4 = Task("direction4", "direction_break", "multiclass", ("inside", "ou
 DEPTH = Task("depth", "start_break_play", "regression")
 
 
-def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: DataFrame,
-                  score: DataFrame, seed: int, keep: Sequence[str], estimator=None) -> DataFrame:
-    """Fit on ``train`` and return ``score`` rows (``keep`` columns) with the task's score columns.
+@dataclass
+class FittedModel:
+    """A fitted model with all it takes to score new rows, now or after it was stored.
+
+    ``constants`` are the scores when the training rows were too few to fit any trees
+    (``model`` is then None): the mean, or the class shares.  A class without training
+    rows (``present``) has probability 0.
+    """
+
+    task: Task
+    matrix: DesignMatrix
+    model: object | None
+    constants: list[float]
+    present: list[bool]
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of ``rows`` with the task's score columns."""
+        cols = self.task.score_columns()
+        if self.model is None:
+            return rows.select(*keep, *[F.lit(v).alias(c) for v, c in zip(self.constants, cols)])
+        out = self.model.transform(self.matrix.transform(rows))
+        if self.task.kind == "regression":
+            return out.select(*keep, "prediction")
+        if self.task.kind == "binary":
+            return out.select(*keep, vector_to_array("probability")[1].alias(cols[0]))
+        # One-vs-rest margins turned into per-class probabilities that sum to one.
+        out = out.withColumn("_raw", vector_to_array("rawPrediction"))
+        ps = [1 / (1 + F.exp(-2 * F.get("_raw", F.lit(i)))) if seen else F.lit(0.0) for i, seen in enumerate(self.present)]
+        total = sum(ps[1:], ps[0])
+        return out.select(*keep, *[(p / total).alias(c) for p, c in zip(ps, cols)])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        about = {"task": asdict(self.task), "matrix": asdict(self.matrix), "constants": self.constants,
+                 "present": self.present, "fitted": self.model is not None}
+        if self.model is not None:
+            self.model.write().save(os.path.join(path, "trees"))
+        spark.createDataFrame([(json.dumps(about),)], "about string").write.parquet(os.path.join(path, "about"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FittedModel":
+        about = json.loads(spark.read.parquet(os.path.join(path, "about")).first()[0])
+        task = Task(**about["task"] | {"classes": tuple(about["task"]["classes"])})
+        kind = {"binary": GBTClassificationModel, "multiclass": OneVsRestModel, "regression": GBTRegressionModel}[task.kind]
+        model = kind.load(os.path.join(path, "trees")) if about["fitted"] else None
+        return cls(task, DesignMatrix(**about["matrix"]), model, about["constants"], about["present"])
+
+
+def fit(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: DataFrame, seed: int,
+        estimator=None) -> FittedModel:
+    """Fit on ``train``, by default a boosted-tree model with the parameters of ``config``.
 
     A training set with fewer than two rows, or with one class only, gives the constant
     model of its mean (class shares), which is what boosting converges to on such data.
     """
     tr = matrix.transform(train.withColumn("label", task.label()).where(F.col("label").isNotNull()))
-    sc = matrix.transform(score.withColumn("label", task.label()) if task.target in score.columns else score)
     stats = tr.agg(F.count("*").alias("n"), F.countDistinct("label").alias("k"), F.avg("label").alias("m"),
                    *[F.avg((F.col("label") == float(i)).cast("double")).alias(f"s{i}")
                      for i in range(len(task.classes))]).first()
     n, k = stats["n"], stats["k"]
-    cols = task.score_columns()
+    shares = [float(stats[f"s{i}"]) if n else 1.0 / len(task.classes) for i in range(len(task.classes))]
+    constants = [float(stats["m"] or 0.0)] if task.kind == "regression" else shares[1:] if task.kind == "binary" else shares
+    present = [share > 0 for share in shares]
     if n < 2 or (task.kind != "regression" and k < 2):
-        if task.kind == "regression":
-            consts = [float(stats["m"]) if stats["m"] is not None else 0.0]
-        elif task.kind == "binary":
-            consts = [float(stats["s1"]) if n else 0.5]
-        else:
-            consts = [float(stats[f"s{i}"]) if n else 1.0 / len(task.classes) for i in range(len(task.classes))]
-        return sc.select(*keep, *[F.lit(v).alias(c) for v, c in zip(consts, cols)])
+        return FittedModel(task, matrix, None, constants, present)
     # Every boosting iteration runs a job per tree level over the training partitions; a
     # small training set gets few partitions so that the jobs do not schedule empty tasks.
     tr = tr.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    if estimator is None and config.trees > DEFAULT_BOOST.trees:
-        tr = with_held_rows(tr)
-        rest = tr.where(~F.col(HELD)).agg(F.count("*"), F.countDistinct("label")).first()
-        if rest[0] < 2 or (task.kind != "regression" and rest[1] < k):
-            # Too few rows to hold any out: a short fit instead.
-            config = replace(config, trees=DEFAULT_BOOST.trees)
-    if estimator is not None:
-        model = estimator.fit(tr)
-        out = model.transform(sc)
-        if task.kind == "regression":
-            return out.select(*keep, F.col("prediction").alias("prediction"))
-        probs = vector_to_array("probability")
-        return out.select(*keep, *[probs[i + (1 if task.kind == "binary" else 0)].alias(c)
-                                   for i, c in enumerate(cols)])
-    if task.kind == "regression":
-        model = regression_model(config, seed).fit(tr)
-        return model.transform(sc).select(*keep, F.col("prediction").alias("prediction"))
-    if task.kind == "binary":
-        model = binary_model(config, seed).fit(tr)
-        return model.transform(sc).select(*keep, vector_to_array("probability")[1].alias(cols[0]))
-    model = multiclass_model(config, seed).fit(tr)
-    out = model.transform(sc).withColumn("_raw", vector_to_array("rawPrediction"))
-    # One-vs-rest margins turned into per-class probabilities that sum to one.
-    # A class without training rows has probability 0.
-    ps = [1 / (1 + F.exp(-2 * F.get("_raw", F.lit(i)))) if stats[f"s{i}"] else F.lit(0.0)
-          for i in range(len(task.classes))]
-    total = ps[0]
-    for p in ps[1:]:
-        total = total + p
-    return out.select(*keep, *[(p / total).alias(c) for p, c in zip(ps, cols)])
+    if estimator is None:
+        if config.trees > DEFAULT_BOOST.trees:
+            tr = with_held_rows(tr)
+            rest = tr.where(~F.col(HELD)).agg(F.count("*"), F.countDistinct("label")).first()
+            if rest[0] < 2 or (task.kind != "regression" and rest[1] < k):
+                # Too few rows to hold any out: a short fit instead.
+                config = replace(config, trees=DEFAULT_BOOST.trees)
+        estimator = {"binary": binary_model, "multiclass": multiclass_model, "regression": regression_model}[task.kind](config, seed)
+    return FittedModel(task, matrix, estimator.fit(tr), constants, present)
+
+
+def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: DataFrame,
+                  score: DataFrame, seed: int, keep: Sequence[str], estimator=None) -> DataFrame:
+    """Fit on ``train`` and return ``score`` rows (``keep`` columns) with the task's score columns."""
+    return fit(task, config, matrix, train, seed, estimator).score(score, keep)
 
 
 def run_fits(jobs, parallelism: int):
@@ -298,6 +327,3 @@ def read_predictions(spark, path: str, task: Task) -> DataFrame:
 def config_table(configs: dict[int, BoostConfig]) -> list[dict]:
     return [{"config": c, **asdict(cfg)} for c, cfg in configs.items()]
 
-
-def finite_or_none(v):
-    return None if v is None or (isinstance(v, float) and not math.isfinite(v)) else v

@@ -78,13 +78,15 @@ class SlotFeatureBuild:
     @cached_property
     def features_full(self) -> DataFrame:
         """:attr:`features` plus the snap frame and name of each receiver row."""
+        return self.snap_features.join(self.labels, ENTITY, "inner").select(*FEATURE_COLUMNS, "frameId", "displayName")
+
+    @cached_property
+    def snap_features(self) -> DataFrame:
+        """What is known of every slot row at the snap, whether or not its route has a label."""
         ctx = self.scope.select("gameId", "playId", "yardsToGo", "absoluteYardlineNumber",
                                 "offenseFormation", "receiverAlignment")
         weeks = self.games.select("gameId", "week").dropDuplicates(["gameId"])
-        rows = (self.coverage.join(self.labels, ENTITY, "inner")
-                .join(ctx, ["gameId", "playId"], "inner")
-                .join(weeks, ["gameId"], "left"))
-        return rows.select(*FEATURE_COLUMNS, "frameId", "displayName")
+        return self.coverage.join(ctx, ["gameId", "playId"], "inner").join(weeks, ["gameId"], "left")
 
 
 def with_period(features: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from slotbreak.ml import metrics, models, split
 from slotbreak.ml.encoding import nominal_dummies_long
 from slotbreak.ml.models import DEPTH, DIRECTION, DIRECTION_4, KEY, BoostConfig, DesignMatrix, TuningDesign
-from slotbreak.operators.features import NOMINAL, NUMERIC, features_depth, features_direction
+from slotbreak.operators import display
+from slotbreak.operators.features import NOMINAL, NUMERIC, TEST_WEEKS, features_depth, features_direction
 from slotbreak.plans.feature_jobs import feature_build
 from slotbreak.plans.store import remember, stored
 from slotbreak.session import new_work_folder
@@ -285,14 +286,32 @@ def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
     return remember(spark, f"direction-holdout-{design}", folder, go)
 
 
+def _season_model(spark, folder, task: models.Task, tuned_for, rows_for, design: TuningDesign) -> models.FittedModel:
+    """The chosen booster of a task fitted on weeks 1-7: fitted and stored once, then loaded."""
+    def go():
+        tuned = tuned_for(spark, folder, design)
+        train = rows_for(spark, folder).where((F.col("period") == "train") & task.label().isNotNull())
+        path = new_work_folder(spark, f"model-{task.name}")
+        models.fit(task, tuned.configs[tuned.best], DesignMatrix.learn(train, NOMINAL, NUMERIC), train, design.seed).save(spark, path)
+        return path
+    return models.FittedModel.load(spark, remember(spark, f"model-{task.name}-{design}", folder, go))
+
+
+def direction_model(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> models.FittedModel:
+    """The stored model of inside against outside breaks."""
+    return _season_model(spark, folder, DIRECTION, direction_tuned, direction_rows, design)
+
+
+def depth_model(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> models.FittedModel:
+    """The stored model of the break depth."""
+    return _season_model(spark, folder, DEPTH, depth_tuned, depth_rows, design)
+
+
 def direction_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
     """Chosen direction booster refitted on weeks 1-7, scored on weeks 8-9."""
     def go():
-        tuned = direction_tuned(spark, folder, design)
-        rows = direction_rows(spark, folder).where(F.col("direction_break").isin("inside", "outside"))
-        pred = _keep(spark, "direction-oot", folder, _refit(
-            spark, DIRECTION, tuned, rows.where(F.col("period") == "train"), rows.where(F.col("period") == "test"),
-            design.seed))
+        rows = direction_rows(spark, folder).where((F.col("period") == "test") & F.col("direction_break").isin("inside", "outside"))
+        pred = _keep(spark, "direction-oot", folder, direction_model(spark, folder, design).score(rows, KEY + ["direction_break"]))
         return _reported(spark, "direction-oot", Scored(pred, _report_binary(pred)))
     return remember(spark, f"direction-oot-{design}", folder, go)
 
@@ -312,11 +331,8 @@ def depth_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Score
 def depth_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Scored:
     """Chosen depth booster refitted on weeks 1-7, scored on weeks 8-9."""
     def go():
-        tuned = depth_tuned(spark, folder, design)
-        rows = depth_rows(spark, folder)
-        pred = _keep(spark, "depth-oot", folder, _refit(
-            spark, DEPTH, tuned, rows.where(F.col("period") == "train"), rows.where(F.col("period") == "test"),
-            design.seed))
+        rows = depth_rows(spark, folder).where(F.col("period") == "test")
+        pred = _keep(spark, "depth-oot", folder, depth_model(spark, folder, design).score(rows, KEY + ["start_break_play"]))
         return _reported(spark, "depth-oot", Scored(pred, _report_regression(pred)))
     return remember(spark, f"depth-oot-{design}", folder, go)
 
@@ -361,29 +377,42 @@ def direction4_job(spark, folder) -> DataFrame:
         *KEY, "direction_break", "prob_inside", "prob_outside", "prob_both", "prob_vert")
 
 
+def with_predictions(rows: DataFrame, direction: models.FittedModel, depth: models.FittedModel) -> DataFrame:
+    """Add prob_inside, predicted_direction and predicted_depth to feature rows; each row is scored by itself."""
+    scored = depth.score(direction.score(rows, rows.columns), [*rows.columns, "prob_inside"])
+    return scored.withColumnRenamed("prediction", "predicted_depth").withColumn(
+        "predicted_direction", F.when(F.col("prob_inside") >= 0.5, "inside").when(F.col("prob_inside") < 0.5, "outside"))
+
+
 def single_play_scoring(spark, folder, game_id: int | None = None, play_id: int | None = None,
                         design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:
-    """Score the slot receivers of one play with the out-of-time direction and depth models."""
+    """Score the slot receivers of one play with the stored direction and depth models of weeks 1-7."""
     from slotbreak.plans.display_jobs import showcase_play
     if game_id is None:
         game_id, play_id = showcase_play(spark, folder)
     feats = feature_table(spark, folder).where((F.col("gameId") == game_id) & (F.col("playId") == play_id))
-    d_tuned = direction_tuned(spark, folder, design)
-    r_tuned = depth_tuned(spark, folder, design)
-    d_train = direction_rows(spark, folder).where(
-        (F.col("period") == "train") & F.col("direction_break").isin("inside", "outside"))
-    r_train = depth_rows(spark, folder).where(F.col("period") == "train")
-    keep = KEY + ["direction_break", "start_break_play"]
-    d = models.fit_and_score(DIRECTION, d_tuned.configs[d_tuned.best], DesignMatrix.learn(d_train, NOMINAL, NUMERIC),
-                             d_train, feats, design.seed, keep)
-    r = models.fit_and_score(DEPTH, r_tuned.configs[r_tuned.best], DesignMatrix.learn(r_train, NOMINAL, NUMERIC),
-                             r_train, feats, design.seed, KEY)
-    d = _keep(spark, "single-play-direction", folder, d)
-    r = _keep(spark, "single-play-depth", folder, r).dropDuplicates(KEY)
-    out = d.join(r.withColumnRenamed("prediction", "predicted_depth"), KEY, "left")
-    return out.select(*KEY, "direction_break", "start_break_play", "prob_inside",
-                      F.when(F.col("prob_inside") >= 0.5, "inside").otherwise("outside").alias("predicted_direction"),
-                      "predicted_depth")
+    return with_predictions(feats, direction_model(spark, folder, design), depth_model(spark, folder, design)).select(
+        *KEY, "direction_break", "start_break_play", "prob_inside", "predicted_direction", "predicted_depth")
+
+
+def new_week_scores(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Predicted break of every slot receiver of weeks 8-9, from what is known at the snap.
+
+    Uses the stored models of weeks 1-7.  Predictions are NULL where those weeks held too few
+    routes to fit a model.
+    """
+    rows = feature_build(spark, folder).snap_features.where(F.col("week").between(*TEST_WEEKS))
+    direction, depth = direction_model(spark, folder, design), depth_model(spark, folder, design)
+    scored = with_predictions(rows, direction, depth)
+    given = lambda model, column: F.col(column) if model.model is not None else F.lit(None).cast(scored.schema[column].dataType).alias(column)
+    return scored.select(*KEY, F.col("week").cast("int").alias("week"), given(direction, "prob_inside"),
+                         given(direction, "predicted_direction"), given(depth, "predicted_depth"))
+
+
+def snap_prediction_texts(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Text block per slot receiver at the snap with the predicted direction and depth of the route."""
+    rows = feature_build(spark, folder).features_full
+    return display.snap_prediction_labels(with_predictions(rows, direction_model(spark, folder, design), depth_model(spark, folder, design)))
 
 
 def candidate_ranking(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:

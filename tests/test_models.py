@@ -5,7 +5,7 @@ import random
 import pytest
 
 from slotbreak.ml import metrics
-from slotbreak.ml.models import DIRECTION, DIRECTION_4, BoostConfig, DesignMatrix, fit_and_score
+from slotbreak.ml.models import DIRECTION, DIRECTION_4, BoostConfig, DesignMatrix, FittedModel, Task, fit, fit_and_score
 from slotbreak.sources.csv_io import read_csv_with_schema
 
 
@@ -39,3 +39,14 @@ def test_csv_with_doubled_quotes(spark, tmp_path):
     schema = T.StructType([T.StructField("playId", T.LongType()), T.StructField("text", T.StringType())])
     got = read_csv_with_schema(spark, str(tmp_path / "plays.csv"), schema).collect()
     assert [tuple(r) for r in got] == [(1, 'Holding "x", late'), (2, "plain")]
+
+
+def test_stored_models_score_new_rows_alike(spark, tmp_path):
+    train, new = (rows_with_signal(spark, ["outside", "inside", "both"], 120, s) for s in (4, 5))
+    matrix = DesignMatrix.learn(train, ["hash"], ["width", "noise"])
+    depth = Task("width", "width", "regression")
+    for task, rows in ((DIRECTION, train), (DIRECTION_4, train), (depth, train), (DIRECTION, train.limit(0))):
+        model = fit(task, BoostConfig(trees=2, tree_depth=2), matrix, rows, 7)
+        path = str(tmp_path / f"{task.name}-{model.model is None}")
+        model.save(spark, path)
+        assert FittedModel.load(spark, path).score(new, ["id"]).collect() == model.score(new, ["id"]).collect()
