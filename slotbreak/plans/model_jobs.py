@@ -247,7 +247,7 @@ def _refit(spark, task, tuned: Tuned, train: DataFrame, test: DataFrame, seed: i
     return models.fit_and_score(task, tuned.configs[tuned.best], matrix, train, test, seed, KEY + [task.target])
 
 
-def _report_binary(pred: DataFrame) -> dict:
+def report_binary(pred: DataFrame) -> dict:
     r = metrics.binary_auc(pred, "prob_inside", "direction_break", "inside").first()
     return {"auc": r["auc"] if r else None}
 
@@ -263,7 +263,7 @@ def _keep(spark, name, folder, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _reported(spark, name: str, scored: "Scored") -> "Scored":
+def reported(spark, name: str, scored: "Scored") -> "Scored":
     """Log the metrics of a scored set and store them as a one-row table beside the predictions."""
     log.warning("%s: %s", name, json.dumps(scored.metrics))
     path = new_work_folder(spark, f"{name}-metrics")
@@ -282,7 +282,7 @@ def direction_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
         pred = _keep(spark, "direction-holdout", folder, _refit(
             spark, DIRECTION, tuned, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
             design.seed))
-        return _reported(spark, "direction-holdout", Scored(pred, _report_binary(pred)))
+        return reported(spark, "direction-holdout", Scored(pred, report_binary(pred)))
     return remember(spark, f"direction-holdout-{design}", folder, go)
 
 
@@ -312,7 +312,7 @@ def direction_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN)
     def go():
         rows = direction_rows(spark, folder).where((F.col("period") == "test") & F.col("direction_break").isin("inside", "outside"))
         pred = _keep(spark, "direction-oot", folder, direction_model(spark, folder, design).score(rows, KEY + ["direction_break"]))
-        return _reported(spark, "direction-oot", Scored(pred, _report_binary(pred)))
+        return reported(spark, "direction-oot", Scored(pred, report_binary(pred)))
     return remember(spark, f"direction-oot-{design}", folder, go)
 
 
@@ -324,7 +324,7 @@ def depth_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> Score
         pred = _keep(spark, "depth-holdout", folder, _refit(
             spark, DEPTH, tuned, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
             design.seed))
-        return _reported(spark, "depth-holdout", Scored(pred, _report_regression(pred)))
+        return reported(spark, "depth-holdout", Scored(pred, _report_regression(pred)))
     return remember(spark, f"depth-holdout-{design}", folder, go)
 
 
@@ -333,7 +333,7 @@ def depth_out_of_time(spark, folder, design: TuningDesign = DEFAULT_DESIGN) -> S
     def go():
         rows = depth_rows(spark, folder).where(F.col("period") == "test")
         pred = _keep(spark, "depth-oot", folder, depth_model(spark, folder, design).score(rows, KEY + ["start_break_play"]))
-        return _reported(spark, "depth-oot", Scored(pred, _report_regression(pred)))
+        return reported(spark, "depth-oot", Scored(pred, _report_regression(pred)))
     return remember(spark, f"depth-oot-{design}", folder, go)
 
 
@@ -347,7 +347,7 @@ def direction4_holdout(spark, folder, design: TuningDesign = DEFAULT_DESIGN) ->
             design.seed))
         probs = {c: f"prob_{c}" for c in DIRECTION_4.classes}
         r = metrics.hand_till_auc(pred, "direction_break", probs).first()
-        return _reported(spark, "direction4-holdout", Scored(pred, {"auc": r["auc"] if r else None}))
+        return reported(spark, "direction4-holdout", Scored(pred, {"auc": r["auc"] if r else None}))
     return remember(spark, f"direction4-holdout-{design}", folder, go)
 
 

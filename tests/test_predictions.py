@@ -1,9 +1,10 @@
 """Scores of new rows and of one play, from models that are fitted once."""
 
+import random
 from collections import Counter
 
 from slotbreak.ml.models import TuningDesign
-from slotbreak.plans import feature_jobs, model_jobs
+from slotbreak.plans import feature_jobs, model_jobs, search_jobs
 
 SMALL = TuningDesign(size=2, folds=2, repeats=1, trees=(1, 3), tree_depth=(1, 2))
 
@@ -18,3 +19,31 @@ def test_new_weeks_and_snap_texts(spark, sf001):
     assert len(texts) == feature_jobs.slot_feature_rows(spark, sf001).count()
     for r in texts:
         assert r.label.split("\n")[-3:-1] == ["", f"direction prediction: {r.predicted_direction}"]
+
+
+def made_up_features(spark):
+    """A made-up stored feature table in which the distance to the ball tells the direction."""
+    rng, rows = random.Random(6), []
+    for i in range(240):
+        side = rng.choice(["inside", "outside"])
+        rows.append((i, 1, 10, rng.randint(1, 9), side, 5.0 + rng.random(), "A", 10, 30, "SHOTGUN", "2x2",
+                     rng.gauss(8 if side == "inside" else 12, 1), 3.0, rng.random(), 5.0))
+    columns = ("gameId long, playId long, nflId long, week int, direction_break string, start_break_play double, club string, yardsToGo int, "
+               "absoluteYardlineNumber int, offenseFormation string, receiverAlignment string, dist_football double, dist_outside double, "
+               "cb_align_x double, cb_align_y double")
+    return spark.createDataFrame(rows, columns)
+
+
+def test_tuning_and_stack_learn_a_signal(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "season")
+    made_up_features(spark).write.parquet(folder)
+    monkeypatch.setattr(model_jobs, "feature_table", lambda spark, folder: spark.read.parquet(folder))
+    design = TuningDesign(size=2, folds=2, repeats=1, trees=(3, 6), tree_depth=(2, 3), min_n=(2, 4), log10_loss_reduction=(-10, -5), sample_size=(0.8, 1.0), log10_learn_rate=(-1, -0.5))
+    trials = model_jobs.direction_tuned(spark, folder, design).trials.collect()
+    assert [r.n for r in trials] == [2, 2] and sum(r.best for r in trials) == 1 and max(r.mean_auc for r in trials) > 0.8
+    stack = search_jobs.stack_holdout(spark, folder, design)
+    rows = stack.predictions.collect()
+    pairs = [(a.prob_inside, b.prob_inside) for a in rows for b in rows if a.direction_break == "inside" and b.direction_break == "outside"]
+    auc = sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)
+    assert auc > 0.8 and abs(stack.metrics["auc"] - auc) < 1e-9
+    assert any(r.member and r.weight > 0 for r in search_jobs.model_stack(spark, folder, design).collect())
