@@ -10,7 +10,6 @@ rows costs one row; running class counts over the score order come from
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +43,11 @@ def class_pair_auc(df: DataFrame, score: str, label: str, classes: Sequence[str]
     for ci, cj in ((a, b) for a in classes for b in classes if a != b):
         vi, vj = cnt[ci], cnt[cj]
         ni, nj = F.coalesce(F.col(f"_n{vi}"), F.lit(0.0)), F.coalesce(F.col(f"_n{vj}"), F.lit(0.0))
-        pairs.append(tot.select(
-            *groups, F.lit(ci).alias("class_i"), F.lit(cj).alias("class_j"),
+        pairs.append(F.struct(
+            F.lit(ci).alias("class_i"), F.lit(cj).alias("class_j"),
             ni.cast("bigint").alias("n_i"), nj.cast("bigint").alias("n_j"),
             F.when((ni > 0) & (nj > 0), F.col(f"_s{vi}{vj}") / (ni * nj)).alias("auc")))
-    out = pairs[0]
-    for p in pairs[1:]:
-        out = out.unionByName(p)
-    return out
+    return tot.select(*groups, F.inline(F.array(*pairs)))
 
 
 def binary_auc(df: DataFrame, score: str, label: str, event: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +101,3 @@ def feature_auc(features: DataFrame, numeric: Sequence[str], label: str, classes
     long = features.select(label, *[F.col(c).cast("double").alias(c) for c in numeric]).unpivot(
         [label], list(numeric), "feature", "value")
     return class_pair_auc(long, "value", label, list(classes), ["feature"])
-
-
-def ordered_pairs(classes: Sequence[str]):
-    return list(combinations(sorted(classes), 2))

@@ -322,8 +322,3 @@ def read_predictions(spark, path: str, task: Task) -> DataFrame:
     scores = ", ".join(f"{c} double" for c in task.score_columns())
     schema = f"gameId bigint, playId bigint, nflId bigint, {task.target} {target}, {scores}, config int, repeat int, fold int"
     return spark.createDataFrame([], schema)
-
-
-def config_table(configs: dict[int, BoostConfig]) -> list[dict]:
-    return [{"config": c, **asdict(cfg)} for c, cfg in configs.items()]
-

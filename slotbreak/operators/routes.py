@@ -50,7 +50,7 @@ def label_routes(turns: DataFrame) -> DataFrame:
 
     both: some inside and some outside frame; inside / outside: only that lateral turn;
     vert: neither.  start_break_play = y - yl on the earliest frame turning in the route's
-    direction, NULL for both and vert.
+    direction (break_frame), NULL for both and vert.
     """
     t = F.col("turn")
     agg = turns.groupBy(*ENTITY).agg(
@@ -58,15 +58,19 @@ def label_routes(turns: DataFrame) -> DataFrame:
         F.bool_or(t == "outside").alias("_out"),
         F.min_by(F.col("y"), F.when(t == "inside", F.col("frameId"))).alias("_y_in"),
         F.min_by(F.col("y"), F.when(t == "outside", F.col("frameId"))).alias("_y_out"),
+        F.min(F.when(t == "inside", F.col("frameId"))).alias("_f_in"),
+        F.min(F.when(t == "outside", F.col("frameId"))).alias("_f_out"),
         F.max("yl").alias("_yl"),
     )
     direction = (F.when(F.col("_in") & F.col("_out"), "both").when(F.col("_in"), "inside")
                  .when(F.col("_out"), "outside").otherwise("vert"))
     depth = (F.when(F.col("direction_break") == "inside", F.col("_y_in") - F.col("_yl"))
              .when(F.col("direction_break") == "outside", F.col("_y_out") - F.col("_yl")))
+    frame = F.when(F.col("start_break_play").isNotNull(), F.when(F.col("direction_break") == "inside", F.col("_f_in")).otherwise(F.col("_f_out")))
     return (agg.withColumn("direction_break", direction)
             .withColumn("start_break_play", depth)
-            .select(*ENTITY, "direction_break", "start_break_play"))
+            .withColumn("break_frame", frame)
+            .select(*ENTITY, "direction_break", "start_break_play", "break_frame"))
 
 
 def route_direction(labels: DataFrame) -> DataFrame:

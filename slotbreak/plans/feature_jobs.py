@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbreak.operators import coverage, features, motion, roles, route_summary, routes, scope, slots, study_reports, trend
+from slotbreak.operators import coverage, features, motion, roles, route_summary, routes, scope, separation, slots, study_reports, trend
 from slotbreak.operators.features import SlotFeatureBuild
 from slotbreak.sources.tables import Tables
 
@@ -169,3 +169,9 @@ def break_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Text to show over each slot receiver on every frame of the route."""
     b = feature_build(spark, folder)
     return study_reports.break_overlay_text(b.turns_full, b.labels)
+
+
+def separation_from_defender(spark: SparkSession, folder: str) -> DataFrame:
+    """Yards between each slot receiver and the man defender at the snap, the break and the throw."""
+    b = feature_build(spark, folder)
+    return separation.slot_separation(b.tracking, b.coverage, b.labels)

@@ -1,112 +1,58 @@
 """Per-play summary of tracking read as a stream, updated when late rows arrive.
 
-Each play's state holds the distinct frames and entities seen, the earliest SNAP
-frame, the earliest play-ending frame with its events, and the time range; a play
-holds about 1,800 rows, so its state is small.  Every micro-batch emits the new
-summary of the plays it touched; the sink appends those updates, tagged with the
-batch id, to a change log (rewriting a batch's folder if it is replayed), and the
-current table is the latest update per play.
-
-By default a play's state is kept for the life of the query, so a late row changes
-its play's summary however late it comes.  A query over an unbounded feed can set
-``finalize_after_seconds``: a watermark on the row time then lets the state of a
-play go once event time has passed its last row by that much, which bounds the
-state to the plays still in progress.  Rows that arrive behind the watermark are
-dropped, so the summaries stay exact only for rows that are at most that late.
+The summary is a streaming aggregate by play. Its state holds the distinct frames and
+players of a play, which are few hundred numbers however often rows are repeated, and
+stays for the life of the query, so a late row changes its play's summary however late
+it comes. A long-lived feed should keep the state on disk
+(``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider).
+
+Every micro-batch emits the new summary of the plays it touched. The sink writes those
+updates under the batch id, which a replayed batch rewrites; the current table is the
+latest update per play.
 """
 
 from __future__ import annotations
 
-import functools
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotbreak.operators.display import END_EVENTS
-from slotbreak.session import ship_package
 from slotbreak.streaming.ingest import tracking_stream
 
-SUMMARY_SCHEMA = ("gameId bigint, playId bigint, n_frames bigint, snap_frame int, end_frame int, end_event string, "
-                  "n_entities bigint, first_time timestamp_ntz, last_time timestamp_ntz")
-STATE_SCHEMA = ("frames array<int>, entities array<bigint>, ball boolean, snap_frame int, end_frame int, "
-                "end_events array<string>, first_time timestamp_ntz, last_time timestamp_ntz")
-BALL = -1  # stands for the ball's NULL nflId inside the state's entity set
+PLAY = ["gameId", "playId"]
+SUMMARY_COLUMNS = [*PLAY, "n_frames", "snap_frame", "end_frame", "end_event", "n_entities", "first_time", "last_time"]
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState,
-            lateness_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        # The play's last summary was emitted when its state was last updated.
-        state.remove()
-        return
-    if state.exists:
-        frames, ents, ball, snap, end, ev, t0, t1 = state.get
-        frames, ents, ev = set(frames or []), set(ents or []), set(ev or [])
-    else:
-        frames, ents, ball, snap, end, ev, t0, t1 = set(), set(), False, None, None, set(), None, None
-    for pdf in batches:
-        frames.update(int(v) for v in pdf["frameId"].dropna())
-        ents.update(int(v) for v in pdf["nflId"].dropna())
-        ball = ball or bool(pdf["nflId"].isna().any())
-        snaps = pdf.loc[pdf["frameType"] == "SNAP", "frameId"].dropna()
-        if len(snaps):
-            snap = int(snaps.min()) if snap is None else min(snap, int(snaps.min()))
-        ends = pdf.loc[pdf["event"].isin(list(END_EVENTS)), ["frameId", "event"]].dropna()
-        if len(ends):
-            f = int(ends["frameId"].min())
-            here = set(ends.loc[ends["frameId"] == f, "event"])
-            if end is None or f < end:
-                end, ev = f, here
-            elif f == end:
-                ev |= here
-        times = pdf["time"].dropna()
-        if len(times):
-            t0 = times.min() if t0 is None else min(t0, times.min())
-            t1 = times.max() if t1 is None else max(t1, times.max())
-    state.update((sorted(frames), sorted(ents), ball, snap, end, sorted(ev), t0, t1))
-    if lateness_ms is not None and t1 is not None:
-        last_ms = int(pd.Timestamp(t1).value // 1_000_000)
-        state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + lateness_ms)
-    yield pd.DataFrame([{
-        "gameId": key[0], "playId": key[1], "n_frames": len(frames), "snap_frame": snap, "end_frame": end,
-        "end_event": min(ev) if ev else None, "n_entities": len(ents) + (1 if ball else 0),
-        "first_time": t0, "last_time": t1}])
 
-def play_summary_updates(rows: DataFrame, finalize_after_seconds: int | None = None) -> DataFrame:
-    ship_package(rows.sparkSession)
-    if finalize_after_seconds is None:
-        return (rows.groupBy("gameId", "playId")
-                .applyInPandasWithState(_update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
-    # Row times are wall-clock values read as UTC for the watermark.
-    timed = (rows.withColumn("_event_time", F.col("time").cast("timestamp"))
-             .withWatermark("_event_time", f"{int(finalize_after_seconds)} seconds"))
-    fn = functools.partial(_update, lateness_ms=int(finalize_after_seconds) * 1000)
-    return (timed.groupBy("gameId", "playId")
-            .applyInPandasWithState(fn, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))
+def play_summary(rows: DataFrame) -> DataFrame:
+    """One row per play of ``rows``, a table or a stream; the ball, without an id, counts as one entity."""
+    ends = F.when(F.col("event").isin(list(END_EVENTS)) & F.col("frameId").isNotNull(), F.struct("frameId", "event"))
+    return rows.groupBy(*PLAY).agg(
+        F.collect_set("frameId").alias("frames"), F.collect_set("nflId").alias("players"),
+        F.max(F.col("nflId").isNull().cast("int")).alias("ball"),
+        F.min(F.when(F.col("frameType") == "SNAP", F.col("frameId"))).alias("snap_frame"), F.min(ends).alias("end"),
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+    ).select(*PLAY, F.size("frames").cast("bigint").alias("n_frames"), "snap_frame", F.col("end.frameId").alias("end_frame"),
+             F.col("end.event").alias("end_event"), (F.size("players") + F.col("ball")).cast("bigint").alias("n_entities"),
+             "first_time", "last_time")
 
 
 def start_play_summary(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                       files_per_trigger: int | None = None, available_now: bool = True,
-                       finalize_after_seconds: int | None = None) -> StreamingQuery:
+                       files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(log_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
 
-    updates = play_summary_updates(tracking_stream(spark, source_dir, files_per_trigger), finalize_after_seconds)
+    updates = play_summary(tracking_stream(spark, source_dir, files_per_trigger))
     writer = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir).outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of the latest batch per key in a change log."""
-    last = log.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return log.join(last, keys + ["batch"]).drop("batch")
 
 def read_play_summary(spark: SparkSession, log_dir: str) -> DataFrame:
-    cols = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
-    return latest_per_key(spark.read.parquet(log_dir), ["gameId", "playId"]).select(*cols)
+    """The latest summary of each play."""
+    updates = spark.read.parquet(log_dir)
+    latest = F.max_by(F.struct(*SUMMARY_COLUMNS[2:]), "batch").alias("latest")
+    return updates.groupBy(*PLAY).agg(latest).select(*PLAY, "latest.*")

@@ -4,8 +4,10 @@ import datetime
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotbreak.operators.features import SlotFeatureBuild
+from slotbreak.operators.separation import slot_separation
 from slotbreak.schemas import CHARTING, GAMES, PBP, PLAYER_PLAY, PLAYS, TRACKING
 
 
@@ -98,3 +100,21 @@ def test_feature_row(build):
                          club="AAA", yardsToGo=10, absoluteYardlineNumber=30, offenseFormation="SHOTGUN",
                          receiverAlignment="3x1", dist_football=14.0, dist_outside=7.0, cb_align_x=2.0,
                          cb_align_y=7.0)]
+
+
+def test_separation_from_the_defender(build):
+    # The pass leaves at frame 30, when the receiver has crossed to (34, 22); the defender stands at (36, 10).
+    thrown = build.tracking.withColumn("event", F.when((F.col("frameId") == 30) & (F.col("playId") == 1), "pass_forward").otherwise(F.col("event")))
+    got = {r.playId: r for r in slot_separation(thrown.union(thrown), build.coverage, build.labels).collect()}
+    r = got[1]
+    assert (r.nflId, r.defender_nflId, r.direction_break, r.throw_frame) == (11, 20, "inside", 30)
+    assert r.sep_snap == pytest.approx(math.hypot(7, 2)) and r.sep_throw == pytest.approx(math.hypot(2, 12))
+    assert 20 < r.break_frame < 25 and r.sep_break == pytest.approx(math.hypot(2, r.break_frame - 18))
+    assert len(got) == 2 and (got[2].throw_frame, got[2].sep_throw) == (None, None)
+
+
+def test_separation_without_a_position(build):
+    # The defender's row at the snap is missing and the receiver has no coordinate at the break.
+    lost = build.tracking.where("NOT (nflId = 20 AND frameType = 'SNAP')").withColumn("x", F.expr("if(nflId = 11 AND frameId > 10, NULL, x)"))
+    rows = slot_separation(lost, build.coverage, build.labels).collect()
+    assert len(rows) == 2 and all((r.sep_snap, r.sep_break, r.sep_throw) == (None, None, None) for r in rows)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from slotbreak.ml.models import TuningDesign
-from slotbreak.plans import feature_jobs, model_jobs, search_jobs
+from slotbreak.plans import backtest_jobs, feature_jobs, model_jobs, search_jobs
 
 SMALL = TuningDesign(size=2, folds=2, repeats=1, trees=(1, 3), tree_depth=(1, 2))
 
@@ -47,3 +47,21 @@ def test_tuning_and_stack_learn_a_signal(spark, tmp_path, monkeypatch):
     auc = sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)
     assert auc > 0.8 and abs(stack.metrics["auc"] - auc) < 1e-9
     assert any(r.member and r.weight > 0 for r in search_jobs.model_stack(spark, folder, design).collect())
+
+
+def test_season_replay_knows_earlier_weeks_only(spark, tmp_path, monkeypatch):
+    whole, short = str(tmp_path / "season"), str(tmp_path / "short")
+    made_up_features(spark).where("week <= 4").write.parquet(whole)
+    spark.read.parquet(whole).where("week < 4").write.parquet(short)
+    monkeypatch.setattr(model_jobs, "feature_table", lambda spark, folder: spark.read.parquet(folder))
+    scored = backtest_jobs.season_replayed(spark, whole)
+    rows = scored.collect()
+    weeks = Counter(r.week for r in spark.read.parquet(whole).collect())
+    assert Counter(r.week for r in rows) == Counter({w: n for w, n in weeks.items() if w > 1})
+    assert all(r.n_train == sum(n for w, n in weeks.items() if w < r.week) and 0 <= r.prob_inside <= 1 for r in rows)
+    assert sorted(r for r in rows if r.week < 4) == sorted(backtest_jobs.season_replayed(spark, short).collect())
+    errors = {r.week: r for r in backtest_jobs.week_errors(scored).collect()}
+    last = [r for r in rows if r.week == 4]
+    pairs = [(a.prob_inside, b.prob_inside) for a in last for b in last if a.direction_break == "inside" and b.direction_break == "outside"]
+    assert abs(errors[4].auc - sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)) < 1e-9 and errors[4].auc > 0.8
+    assert abs(errors[4].rmse ** 2 - sum((r.start_break_play - r.predicted_depth) ** 2 for r in last) / len(last)) < 1e-9

@@ -64,13 +64,24 @@ def test_route_labels_stream_with_restart(spark, sf001, tmp_path):
     assert _bag(got) == _bag(feature_jobs.slot_break_depth(spark, sf001).collect())
 
 
-def test_play_summary_with_bounded_state_is_exact_within_lateness(spark, sf001, tmp_path):
+def test_play_summary_with_restart_and_repeats(spark, sf001, tmp_path):
     files = _arrivals(spark, sf001, str(tmp_path / "all"), files=3)
+    src = tmp_path / "src"
+    src.mkdir()
     log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    play_summary.start_play_summary(spark, str(tmp_path / "all"), log, ckpt, files_per_trigger=1,
-                                    finalize_after_seconds=120 * 86400).awaitTermination()
-    bounded = play_summary.read_play_summary(spark, log).collect()
-    log2, ckpt2 = str(tmp_path / "log2"), str(tmp_path / "ckpt2")
-    play_summary.start_play_summary(spark, str(tmp_path / "all"), log2, ckpt2, files_per_trigger=1).awaitTermination()
-    # The season spans less than the allowed lateness, so keeping state for ever gives the same summaries.
-    assert len(files) == 3 and _bag(bounded) == _bag(play_summary.read_play_summary(spark, log2).collect())
+    for arrived in (files[2:], files[:2]):  # the oldest rows come last, after a restart
+        for f in arrived:
+            shutil.copy(f, src)
+        play_summary.start_play_summary(spark, str(src), log, ckpt, files_per_trigger=1).awaitTermination()
+    shutil.copy(files[0], src / "again.parquet")
+    play_summary.start_play_summary(spark, str(src), log, ckpt).awaitTermination()
+    want = play_summary.play_summary(Tables(spark, sf001).tracking)
+    assert _bag(play_summary.read_play_summary(spark, log).collect()) == _bag(want.collect())
+
+
+def test_play_summary_of_a_made_up_play(spark):
+    rows = [(1, 1, None, 5, "SNAP", None), (1, 1, 7, 5, "SNAP", None), (1, 1, 7, 9, "AFTER_SNAP", "touchdown"), (1, 1, 7, 9, "AFTER_SNAP", "tackle"),
+            (1, 1, 8, 12, "AFTER_SNAP", "fumble"), (1, 2, 7, 3, None, None)]
+    made = spark.createDataFrame(rows * 2, "gameId long, playId long, nflId long, frameId int, frameType string, event string").withColumn("time", F.lit(None).cast("timestamp_ntz"))
+    assert sorted(tuple(r) for r in play_summary.play_summary(made).collect()) == [
+        (1, 1, 3, 5, 9, "tackle", 3, None, None), (1, 2, 1, None, None, None, 1, None, None)]
