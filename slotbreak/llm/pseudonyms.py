@@ -11,7 +11,9 @@ CARD = r"(?<![0-9])[3-6][0-9]{12,18}(?![0-9])"
 PHONE = r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
-EMAIL = r"[\p{L}0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: A name is tried from its first character only, else a very long word without an @ would be read again from
+#: each of its characters. A domain has at most 127 parts.
+EMAIL = r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
 #: Days of the 400 years in which the calendar repeats, as a product of two numbers of like size.
 DAYS, FIRST_DAY = (189, 773), "1800-01-01"
 ROUNDS = 8
@@ -84,8 +86,12 @@ def date_pseudonym(value: Column, key: str) -> Column:
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
-    """An address at a reserved domain, named by the keyed hash of the original in lower case."""
-    return F.concat(F.lit("user-"), F.substring(F.sha2(F.concat(F.lit(key + "|email|"), F.lower(value)), 256), 1, 16), F.lit("@example.com"))
+    """An address at a reserved domain, named by the keyed hash of the original in lower case.
+
+    The name has letters only, so that no later pattern finds a number in it.
+    """
+    name = F.substring(F.sha2(F.concat(F.lit(key + "|email|"), F.lower(value)), 256), 1, 16)
+    return F.concat(F.lit("user-"), F.translate(name, "0123456789", "ghijklmnop"), F.lit("@example.com"))
 
 
 #: Kinds in the order in which they are replaced.

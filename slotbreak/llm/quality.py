@@ -98,9 +98,8 @@ def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFra
     counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
     tests = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), F.col(f"`{rule}:{cut}`").alias("k"))
                                 for rule, (_, cuts) in RULES.items() for cut in cuts]))
-    strata = counts.agg(F.count("*").alias("strata"))
-    tested = counts.select("stratum", "n", tests.alias("t")).select("stratum", "n", "t.*").join(F.broadcast(strata))
-    allowed = F.lit(error) / (F.col("strata") * len(above))
+    tested = counts.select("stratum", "n", tests.alias("t")).select("stratum", "n", "t.*")
+    allowed = F.lit(error) / (counts.select(F.count("*")).scalar() * len(above))
     passed = tested.filter(F.col("k") < F.col("n") * per_rule).filter(binomial_tail(F.col("k"), F.col("n"), per_rule) <= allowed)
     return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 

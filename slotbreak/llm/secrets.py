@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,6 +34,16 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def free_identifiers(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Long identifiers that touch none of the spans, which are in order of their start."""
+    i, furthest = 0, 0
+    for m in IDENTIFIER.finditer(text):
+        while i < len(spans) and spans[i][0] < m.end():
+            i, furthest = i + 1, max(furthest, spans[i][2])
+        if furthest <= m.start():
+            yield m
+
+
 def steps(value: str) -> np.ndarray:
     """The character pairs of a value as numbers, its start included; 0 stands for start and for other characters."""
     codes = CODES[np.minimum(np.frombuffer(value.encode("ascii", "replace"), np.uint8), 127)]
@@ -45,7 +56,7 @@ def labelled_samples(texts: list[str]) -> list[tuple[str, int]]:
     for text in texts:
         spans = format_spans(text)
         out += [(text[a:b].split("=")[-1].split(":")[-1].strip(" \"'"), 1) for a, _, b in spans]
-        out += [(m[0], 0) for m in IDENTIFIER.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in spans)]
+        out += [(m[0], 0) for m in free_identifiers(text, spans)]
     return out
 
 
@@ -56,10 +67,13 @@ def _sampled(batches):
 
 
 def samples_from(docs: DataFrame, rows: int = 20_000) -> DataFrame:
-    """(value, label) samples from about ``rows`` documents, chosen by chance with a fixed seed."""
-    texts = docs.select(text_of(docs).alias("text"))
+    """(value, label) samples from about ``rows`` documents.
+
+    A hash of the row chooses them, so the choice is the same however the table is cut into files.
+    """
     share = min(1.0, rows / max(1, docs.count()))
-    return map_batches(texts.sample(False, share, 5) if share < 1 else texts, _sampled, "value string, label int")
+    chosen = docs.select(text_of(docs).alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)).alias("place")).where(F.col("place") < share * (1 << 30))
+    return map_batches(chosen.select("text"), _sampled, "value string, label int")
 
 
 def _steps_counted(batches):
@@ -92,8 +106,7 @@ def _scanned(ratio, least, batches):
         rows = []
         for text in batch.column(1).to_pylist():
             spans = format_spans(text)
-            added = [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)
-                     if not any(a < m.end() and m.start() < b for a, _, b in spans) and table[steps(m[0])].sum() >= least]
+            added = [(m.start(), 3, m.end()) for m in free_identifiers(text, spans) if table[steps(m[0])].sum() >= least]
             rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans + added)])
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         yield pa.record_batch([batch.column(0), pa.array(rows, kind), *batch.columns[1:]], ["doc_id", "spans", *batch.schema.names[1:]])
