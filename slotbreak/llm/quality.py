@@ -17,6 +17,11 @@ RULES = {
     "duplicate_lines": ("n_dup_lines / n_lines", (0.4, 0.5, 0.6, 0.8)),
     "repeated_words": ("n_repeat_words / n_words", (0.2, 0.3, 0.4)),
 }
+#: All (rule, cut-off) from loose to strict, the rules side by side.
+STEPS = [(rule, cut) for _, _, rule, cut in sorted((-i / len(cuts), n, rule, cut) for n, (rule, (_, cuts)) in enumerate(RULES.items()) for i, cut in enumerate(cuts))]
+#: Orders in which the cut-offs are tightened, with their shares of the error: all rules together, and each rule
+#: after all others, so that a rule that doesn't suit a language leaves the others in force.
+ORDERS = [(0.9, STEPS), *[(0.1 / len(RULES), sorted(STEPS, key=lambda step: step[0] == last)) for last in RULES]]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -84,24 +89,28 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def certified_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest cut-off of each rule that is proven to reject few good documents.
-
-    ``labelled`` has stratum, measures and quality of the hold-out. A cut-off is certified if so few good
-    documents above it would be unlikely were its true rate of false rejections above ``risk`` / rules; the
-    exact binomial probability must not exceed ``error`` divided by the number of all tests (Bonferroni). So
-    with probability 1 - ``error`` the rules together reject at most the share ``risk`` of the good documents
-    of every stratum. Rules without a certified cut-off reject nothing there.
+    """(stratum, rule, cutoff): the strictest cut-offs that are proven to reject few good documents together.
+
+    ``labelled`` has stratum, measures and quality of the hold-out. Each step of an order tightens one rule, and
+    what the rules reject together up to there is tested: the step is certified if so few good documents would
+    be unlikely were the true rate of false rejections above ``risk``. Later steps reject at least as much, so the
+    first failure ends the order, and all its tests need only one share of ``error`` (fixed-sequence testing);
+    strata and orders divide it. So with probability 1 - ``error`` the rules together reject at most the share
+    ``risk`` of the good documents of every stratum. The order with the most certified steps counts; rules
+    without a certified cut-off reject nothing there.
     """
-    per_rule = risk / len(RULES)
     good = labelled.filter("quality = 1").filter(~base_failed()).select("stratum", "measures.*")
-    above = [F.count_if(F.expr(f"{value} > {cut}D")).alias(f"{rule}:{cut}") for rule, (value, cuts) in RULES.items() for cut in cuts]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    tests = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), F.col(f"`{rule}:{cut}`").alias("k"))
-                                for rule, (_, cuts) in RULES.items() for cut in cuts]))
+    first = [F.least(*[F.when(F.expr(f"{RULES[rule][0]} > {cut}D"), i) for i, (rule, cut) in enumerate(order)]).alias(f"first{o}") for o, (_, order) in enumerate(ORDERS)]
+    rejected = [F.count_if(F.col(f"first{o}") <= i).alias(f"k{o}_{i}") for o in range(len(ORDERS)) for i in range(len(STEPS))]
+    counts = good.select("stratum", *first).groupBy("stratum").agg(F.count("*").alias("n"), *rejected)
+    tests = F.explode(F.array(*[F.struct(F.lit(o).alias("order"), F.lit(share).alias("share"), F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), F.col(f"k{o}_{i}").alias("k"))
+                                for o, (share, order) in enumerate(ORDERS) for i, (rule, cut) in enumerate(order)]))
     tested = counts.select("stratum", "n", tests.alias("t")).select("stratum", "n", "t.*")
-    allowed = F.lit(error) / (counts.select(F.count("*")).scalar() * len(above))
-    passed = tested.filter(F.col("k") < F.col("n") * per_rule).filter(binomial_tail(F.col("k"), F.col("n"), per_rule) <= allowed)
-    return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    allowed = F.lit(error) * F.col("share") / counts.select(F.count("*")).scalar()
+    passed = tested.filter(F.col("k") < F.col("n") * risk).filter(binomial_tail(F.col("k"), F.col("n"), risk) <= allowed)
+    by_order = passed.groupBy("stratum", "order").agg(F.count("*").alias("steps"), F.collect_list(F.struct("rule", "cutoff")).alias("certified"))
+    best = by_order.groupBy("stratum").agg(F.max_by("certified", F.struct("steps", -F.col("order"))).alias("certified"))
+    return best.select("stratum", F.explode("certified").alias("c")).groupBy("stratum", "c.rule").agg(F.min("c.cutoff").alias("cutoff"))
 
 
 def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
