@@ -7,10 +7,34 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CARD = r"(?<![0-9])[3-6][0-9]{12,18}(?![0-9])"
-PHONE = r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
+#: 13 to 19 digits in one run, or in the groups printed on cards, with spaces or hyphens between them.
+CARD = (r"(?<![0-9+]|[0-9]-)(?=[3-6]|2[ -]?(?:2[ -]?0[ -]?[0-4]|2[ -]?2[ -]?[1-9]|2[ -]?[3-9]|[3-6]|7[ -]?[01]|7[ -]?2[ -]?0))"
+        r"(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})(?![0-9])")
+#: After a space a date, an address or a card number is no part of the phone number before it.
+OTHER = r"[0-9]{4}[./-][01]?[0-9][./-]|[0-9]{1,3}[./][0-9]{1,3}[./]|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{13}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{4}"
+#: With a country code (7 to 15 digits in all), ten digits as 3-3-4, or with a leading zero in pairs or after an area code.
+PHONE = (r"(?:\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])|\+1[ .-]?[0-9]{3}[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+         rf"|\+[1-9][0-9]{{0,2}}(?:[ .-]?\(0\))?(?:[ ./-]?\([0-9]{{1,5}}\))?(?:(?: (?!{OTHER})|[./-])?[0-9]){{4,14}}(?![0-9])"
+         r"|(?<![0-9+]|[0-9][ .-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])"
+         r"|(?<![0-9+]|[0-9][ .,-])0[1-9](?:([ .-])[0-9]{2}\2[0-9]{2}\2[0-9]{2}\2[0-9]{2}|[0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})(?![0-9]|[.-][0-9]))")
+#: What stands before the national number: the country code and a zero in brackets, or the prefix of calls within a country.
+PHONE_HEAD = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})(?:[ .-]?\(0\))?|0|1(?=[ .-]))"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
+YEAR = "(?:1[89]|2[01])[0-9]{2}"
+#: The twelve months with what stands between them and the day and the year; the day comes first, except in the last two.
+MONTHS = [f"{before}{month}{after}" for before, after, months in (
+    (" ", " ", "January February March April May June July August September October November December"),
+    (" ", " ", "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"),
+    (". ", " ", "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"),
+    (" ", " ", "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"),
+    (" de ", " de ", "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"),
+    ("", " ", "January February March April May June July August September October November December"),
+    ("", " ", "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec")) for month in months.split()]
+DAY_FIRST = 60
+DATE = (rf"(?:(?<![0-9-]){YEAR}-[01][0-9]-[0-3][0-9](?![0-9-])|(?<![0-9]|[0-9][./-]){YEAR}([./])[01]?[0-9]\1[0-3]?[0-9](?![0-9]|[./-][0-9])"
+        rf"|(?<![0-9]|[0-9][./-])[0-3]?[0-9]([./-])[0-3]?[0-9]\2{YEAR}(?![0-9]|[./-][0-9])"
+        rf"|(?<![0-9])[0-3]?[0-9](?:{'|'.join(m.replace('.', '[.]') for m in MONTHS[:DAY_FIRST])}){YEAR}(?![0-9])"
+        rf"|(?<![\p{{L}}])(?:{'|'.join(MONTHS[DAY_FIRST:])})[0-3]?[0-9],? {YEAR}(?![0-9]))")
 #: A name is tried from its first character only, else a very long word without an @ would be read again from
 #: each of its characters. A domain has at most 127 parts.
 EMAIL = r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
@@ -50,6 +74,18 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     return F.concat(F.lpad(pair[0].cast("string"), half, "0"), F.lpad(pair[1].cast("string"), n - half, "0"))
 
 
+def bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def laid_out(layout: Column, digits: Column) -> Column:
+    """``layout`` with its digits replaced, in order, by as many new ones."""
+    start = F.struct(F.lit("").alias("out"), digits.alias("left"))
+    return F.aggregate(F.split(layout, ""), start, lambda acc, c: F.when(c.between("0", "9"), F.struct(
+        F.concat(acc["out"], F.substring(acc["left"], 1, 1)).alias("out"), F.substring(acc["left"], F.lit(2), F.length(acc["left"])).alias("left")))
+        .otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["left"].alias("left"))), lambda acc: acc["out"])
+
+
 def luhn_digit(digits: Column) -> Column:
     """The check digit that makes a card number valid."""
     value = lambda c, i: F.when(i % 2 == 0, F.when(c.cast("int") > 4, c.cast("int") * 2 - 9).otherwise(c.cast("int") * 2)).otherwise(c.cast("int"))
@@ -58,15 +94,18 @@ def luhn_digit(digits: Column) -> Column:
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    """A valid card number for a valid one; others aren't card numbers and stay."""
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
+    """A valid card number in the same layout for a valid one; others aren't card numbers and stay."""
+    digits = bare(value)
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new = permuted_digits(body, key, "card")
-    return F.when(luhn_digit(body) == F.substring(value, -1, 1), F.concat(new, luhn_digit(new))).otherwise(value)
+    return F.when(luhn_digit(body) == F.substring(value, -1, 1), laid_out(value, F.concat(new, luhn_digit(new)))).otherwise(value)
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    new = permuted_digits(F.substring(F.regexp_replace(value, "[^0-9]", ""), -10, 10), key, "phone")
-    return F.concat(F.substring_index(value, "(", 1), F.lit("("), F.substring(new, 1, 3), F.lit(") "), F.substring(new, 4, 3), F.lit("-"), F.substring(new, 7, 4))
+    """Another national number in the same layout; the country code stays."""
+    head = F.regexp_extract(value, PHONE_HEAD, 0)
+    rest = F.substring(value, F.length(head) + 1, F.length(value))
+    return F.concat(head, laid_out(rest, permuted_digits(bare(rest), key, "phone")))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -78,11 +117,32 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_pseudonym(value: Column, key: str) -> Column:
-    """Another date of the same 400 years; days that no calendar has stay."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    pair = permuted(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, F.lit("date"))
+    """Another date of the same 400 years in the same spelling; days that no calendar has stay.
+
+    Of two numbers before the year the first is the day, unless only the second can be.
+    """
+    names, numbers = F.array(*map(F.lit, MONTHS)), F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
+    name = F.array_position(names, F.regexp_extract(value, r"^[0-9]*(\D*\p{L}\D*)[0-9]", 1)).cast("int") - 1
+    named, year_first = name >= 0, F.length(numbers[0]) == 4
+    month_first = ~named & ~year_first & (numbers[1].cast("int") > 12)
+    year = F.when(year_first, numbers[0]).otherwise(F.element_at(numbers, -1))
+    month = F.when(named, (name % 12 + 1).cast("string")).when(month_first, numbers[0]).otherwise(numbers[1])
+    day = F.when(year_first, F.get(numbers, F.lit(2))).when(month_first, numbers[1]).otherwise(numbers[0])
+    at = F.datediff(F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d"), F.lit(FIRST_DAY).cast("date"))
+    pair = permuted(F.floor(at / DAYS[1]), at % DAYS[1], DAYS, key, F.lit("date"))
     new = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair[0] * DAYS[1] + pair[1]).cast("int"))
-    return F.coalesce(F.date_format(new, "yyyy-MM-dd"), value)
+
+    def written(new: Column) -> Column:
+        short = F.exists(numbers, lambda n: F.length(n) == 1)
+        d, m = (F.when(short, F.date_format(new, x)).otherwise(F.date_format(new, x + x)) for x in "dM")
+        y = F.date_format(new, "yyyy")
+        sign = F.regexp_extract(value, "[./-]", 0)
+        new_name = F.get(names, name - name % 12 + F.month(new) - 1)
+        comma = F.when(value.contains(","), ", ").otherwise(" ")
+        return (F.when(named & (name < DAY_FIRST), F.concat(d, new_name, y)).when(named, F.concat(new_name, d, comma, y))
+                .when(year_first, F.concat(y, sign, m, sign, d)).when(month_first, F.concat(m, sign, d, sign, y)).otherwise(F.concat(d, sign, m, sign, y)))
+
+    return F.coalesce(F.get(F.transform(F.array(new), written), F.lit(0)), value)
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
@@ -104,8 +164,8 @@ KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """Return (doc_id, text, n_replaced) for every row of ``docs`` (doc_id, text).
 
-    Valid card numbers, phone numbers, IPv4 addresses and dates become other valid values of the same form
-    under a keyed permutation, so equal values stay equal and different ones stay different; e-mail
+    Valid card numbers, phone numbers, IPv4 addresses and dates become other valid values of the same form,
+    in the common spellings, under a keyed permutation, so equal values stay equal and different ones stay different; e-mail
     addresses get a keyed name. All other text stays. A null text stays null with nothing replaced; repeated
     rows come back repeated.
     """
