@@ -20,6 +20,35 @@ NOTICES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published by the
+Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is distributed in the hope that it will be
+useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License
+for more details."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution."""
+#: Standard headers and short license texts by SPDX identifier; a license may have several.
+TEXTS = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain
+a copy of the License at"""),
+    ("GPL-2.0-or-later", _GNU.format("", "2")), ("GPL-3.0-or-later", _GNU.format("", "3")), ("LGPL-2.1-or-later", _GNU.format("Lesser ", "2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("Lesser ", "3")), ("AGPL-3.0-or-later", _GNU.format("Affero ", "3")),
+    ("BSD-2-Clause", _BSD), ("BSD-3-Clause", _BSD + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"), ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+]
 SHINGLE, CONTAINED = 5, 0.8
 
 
@@ -33,12 +62,26 @@ def bands_for(likeness: float, missed: float) -> int:
     return math.ceil(math.log(missed) / math.log(1 - likeness))
 
 
+def strongest(found: list[tuple]) -> list[tuple]:
+    """Of neighbouring notices that overlap, the one with more shingles in common, then the fuller one; equal ones stay.
+
+    Related licenses share most of their words, and long texts hold short notices.
+    """
+    kept: list[tuple] = []
+    for x in sorted(found, key=lambda x: (x[0], x[2], x[3], x[1])):
+        while kept and kept[-1][0] == x[0] and x[2] < kept[-1][3] and (x[5], x[4]) > (kept[-1][5], kept[-1][4]):
+            kept.pop()
+        if not (kept and kept[-1][0] == x[0] and x[2] < kept[-1][3] and (x[5], x[4]) < (kept[-1][5], kept[-1][4])):
+            kept.append(x)
+    return sorted({x[:5] for x in kept})
+
+
 class Templates:
     """Template shingles in classes of like length, with the band values of each class."""
 
-    def __init__(self, notices: dict[str, str], missed: float):
+    def __init__(self, notices: list[tuple[str, str]], missed: float):
         groups: dict[tuple[int, int], list] = {}
-        for name, text in sorted(notices.items()):
+        for name, text in sorted(notices):
             words = word_hashes(words_of(text.encode()))
             width = min(SHINGLE, len(words))
             if width:
@@ -80,8 +123,8 @@ class Templates:
                     share = len(np.unique(shingles[hits])) / len(wanted)
                     if share >= CONTAINED and place[hits[0]] > last:
                         last, text = int(place[hits[-1]]), int(doc[place[hits[0]]])
-                        out.append((text, name, int(place[hits[0]] - first_word[text]), int(last + width - first_word[text]), share))
-        return sorted(out)
+                        out.append((text, name, int(place[hits[0]] - first_word[text]), int(last + width - first_word[text]), share, len(np.unique(shingles[hits]))))
+        return strongest(out)
 
 
 def _scanned(templates, batches):
@@ -98,9 +141,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, missed
     MinHash bands over overlapping word windows retrieve templates; their number makes the chance to miss a
     window that holds a notice at most ``missed``. A notice counts if the window contains 80 % of the
     template's distinct five-word shingles (shorter templates: the whole); repeats of one notice within a
-    window are one row. The templates are a given list,
+    window are one row, and so are overlapping notices of related licenses. The templates are a given list,
     so their index has a fixed size. Null and empty texts hold none; repeated rows come back repeated.
     """
-    templates = docs.sparkSession.sparkContext.broadcast(Templates(notices or NOTICES, missed))
+    templates = docs.sparkSession.sparkContext.broadcast(Templates(list(notices.items()) if notices else [*NOTICES.items(), *TEXTS], missed))
     return map_batches(docs.select("doc_id", text_of(docs).cast("binary").alias("text")), partial(_scanned, templates),
                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, license string, first_word long, end_word long, containment double")
