@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -76,6 +77,32 @@ def strongest(found: list[tuple]) -> list[tuple]:
     return sorted({x[:5] for x in kept})
 
 
+def located(place: np.ndarray, doc: np.ndarray, values: np.ndarray, total: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """(first hit, last hit, distinct shingles) of each notice among the hits of one template with ``total`` shingles.
+
+    Of the overlapping stretches of at most ``reach`` words the fullest counts, then the shortest.
+    """
+    at = 0
+    while at < len(place):
+        best, limit, start = None, len(place) - 1, at
+        while start <= limit:
+            stop = min(np.searchsorted(place, place[start] + reach), np.searchsorted(doc, doc[start], "right"))
+            if (stop - start) / total >= CONTAINED:
+                first = np.unique(values[start:stop], return_index=True)[1]
+                end = start + int(first.max())
+                fit = (len(first), int(place[start] - place[end]))
+                if len(first) / total >= CONTAINED and (best is None or fit > best[0]):
+                    limit = end if best is None else limit
+                    best = fit, start, end
+                    if fit == (total, 1 - total):
+                        break
+            start += 1
+        if best is None:
+            return
+        yield best[1], best[2], best[0][0]
+        at = best[2] + 1
+
+
 class Templates:
     """Template shingles in classes of like length, with the band values of each class."""
 
@@ -114,16 +141,16 @@ class Templates:
                     n |= least == value
             ends = np.append(starts, len(shingles))
             for (name, wanted), steps in zip(group, near):
-                last = -1
                 # A step with a band value belongs to the window that starts at it and to the one before.
-                windows = steps | np.append(steps[1:] & same[:-1], False)
-                for at in np.flatnonzero(windows).tolist():
-                    begin, end = ends[at], ends[at + 1 + int(same[at])]
-                    hits = np.flatnonzero(np.isin(shingles[begin:end], wanted)) + begin
-                    share = len(np.unique(shingles[hits])) / len(wanted)
-                    if share >= CONTAINED and place[hits[0]] > last:
-                        last, text = int(place[hits[-1]]), int(doc[place[hits[0]]])
-                        out.append((text, name, int(place[hits[0]] - first_word[text]), int(last + width - first_word[text]), share, len(np.unique(shingles[hits]))))
+                windows = np.flatnonzero(steps | np.append(steps[1:] & same[:-1], False))
+                if not len(windows):
+                    continue
+                hits = np.unique(np.concatenate([np.arange(ends[at], ends[at + 1 + int(same[at])]) for at in windows]))
+                hits = hits[np.isin(shingles[hits], wanted)]
+                places = place[hits]
+                for a, b, n in located(places, doc[places], shingles[hits], len(wanted), 2 * size):
+                    text = int(doc[places[a]])
+                    out.append((text, name, int(places[a] - first_word[text]), int(places[b] + width - first_word[text]), n / len(wanted), n))
         return strongest(out)
 
 
@@ -140,8 +167,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, missed
 
     MinHash bands over overlapping word windows retrieve templates; their number makes the chance to miss a
     window that holds a notice at most ``missed``. A notice counts if the window contains 80 % of the
-    template's distinct five-word shingles (shorter templates: the whole); repeats of one notice within a
-    window are one row, and so are overlapping notices of related licenses. The templates are a given list,
+    template's distinct five-word shingles (shorter templates: the whole); each repeat of a notice has its own
+    row, with its exact place. One row stands for overlapping notices of related licenses. The templates are a given list,
     so their index has a fixed size. Null and empty texts hold none; repeated rows come back repeated.
     """
     templates = docs.sparkSession.sparkContext.broadcast(Templates(list(notices.items()) if notices else [*NOTICES.items(), *TEXTS], missed))

@@ -11,3 +11,10 @@ def found(spark, texts):
 def test_standard_texts_of_common_licenses(spark):
     got = found(spark, [f"some words before it {text} and some after" for _, text in licenses.TEXTS])
     assert [(d, name) for d, _, _, name, _ in got] == [(i, name) for i, (name, _) in enumerate(licenses.TEXTS)]
+
+
+def test_notices_are_reported_whole_wherever_they_start(spark):
+    notice = licenses.NOTICES["GPL-3.0"]
+    n = len(notice.split())
+    texts = [" ".join([*[f"w{i}" for i in range(before)], notice, notice, "end"]) for before in range(40)]
+    assert found(spark, texts) == [(i, at, at + n, "GPL-3.0", 1.0) for i in range(40) for at in (i, i + n)]
