@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbreak.llm import licenses, minhash, mixing, pieces, pseudonyms, quality, repeats, secrets, simhash
+from slotbreak.llm import contamination, licenses, minhash, mixing, pieces, pseudonyms, quality, repeats, secrets, simhash
 from slotbreak.llm import token_counts as counts
 
 MODEL = "piece_bpe_32k.model"
@@ -82,3 +82,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
     out = quality.quality_verdicts(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
     return out.select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that benchmark items have too, and a digest of the items found."""
+    found = contamination.benchmark_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    ids = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
