@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest, OneVsRestModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbreak.ml.encoding import dummy_columns, dummy_levels
+from slotbreak.ml.softmax import SoftmaxTrees, fit_softmax_trees
 from slotbreak.session import list_names, path_exists
 
 MISSING = -999.0
@@ -54,8 +55,7 @@ class BoostConfig:
                     minInstancesPerNode=int(self.min_n), minInfoGain=float(self.loss_reduction),
                     subsamplingRate=float(self.sample_size),
                     featureSubsetStrategy="all" if self.mtry is None else str(int(self.mtry)),
-                    stepSize=float(min(max(self.learn_rate, 1e-12), 1.0)), seed=seed, maxBins=64,
-                    **({"validationIndicatorCol": HELD} if self.trees > DEFAULT_BOOST.trees else {}))
+                    stepSize=float(min(max(self.learn_rate, 1e-12), 1.0)), seed=seed, maxBins=64)
 
 
 # Library defaults of a boosted-tree model that is fitted without tuning.
@@ -66,10 +66,10 @@ DEFAULT_BOOST = BoostConfig()
 class TuningDesign:
     """Size of the search: configurations, folds and repeats, and the parameter ranges.
 
-    ``trees`` is the most a fit may use: it ends once further trees no longer improve the
-    rows held out from it (see :func:`with_held_rows`).  ``parallelism`` is the number of fits submitted at once from driver
-    threads; with small resamples most of a fit's time is job scheduling, so it may
-    exceed the number of cores.
+    ``trees`` is the most a fit may use: a first fit finds how many of them help on rows held out
+    from it, then all rows train that many (see :func:`fit`).  ``parallelism`` is the number of
+    fits submitted at once from driver threads; with small resamples most of a fit's time is job
+    scheduling, so it may exceed the number of cores.
     """
 
     size: int = 75
@@ -130,6 +130,8 @@ class DesignMatrix:
         return [n for n, _ in dummy_columns(self.levels)] + self.numeric
 
     def transform(self, df: DataFrame) -> DataFrame:
+        if "features" in df.columns:  # encoded before, once for many fits
+            return df
         cols = dict(dummy_columns(self.levels))
         for c in self.numeric:
             v = F.col(c).cast("double")
@@ -146,24 +148,17 @@ class DesignMatrix:
 HELD = "_held"
 
 
-def with_held_rows(train: DataFrame) -> DataFrame:
-    """Mark about a fifth of the rows, at least one, by which boosting decides when to stop."""
-    order = F.xxhash64("features", "label")
-    least = train.agg(F.min(order)).first()[0]
-    return train.withColumn(HELD, (F.pmod(order, F.lit(5)) == 0) | (order == F.lit(least)))
+def held_out() -> F.Column:
+    """Whether a row is among the fifth by which boosting decides how many trees to use."""
+    return F.pmod(F.xxhash64("features", "label"), F.lit(5)) == 0
 
 
-def binary_model(config: BoostConfig, seed: int):
-    return GBTClassifier(featuresCol="features", labelCol="label", **config.params(seed))
+def binary_model(config: BoostConfig, seed: int, **more):
+    return GBTClassifier(featuresCol="features", labelCol="label", **config.params(seed), **more)
 
 
-def regression_model(config: BoostConfig, seed: int):
-    return GBTRegressor(featuresCol="features", labelCol="label", **config.params(seed))
-
-
-def multiclass_model(config: BoostConfig, seed: int, parallelism: int = 1):
-    return OneVsRest(classifier=binary_model(config, seed), featuresCol="features", labelCol="label",
-                     parallelism=parallelism)
+def regression_model(config: BoostConfig, seed: int, **more):
+    return GBTRegressor(featuresCol="features", labelCol="label", **config.params(seed), **more)
 
 
 @dataclass
@@ -216,22 +211,23 @@ class FittedModel:
         cols = self.task.score_columns()
         if self.model is None:
             return rows.select(*keep, *[F.lit(v).alias(c) for v, c in zip(self.constants, cols)])
-        out = self.model.transform(self.matrix.transform(rows))
+        encoded = self.matrix.transform(rows)
+        if self.task.kind == "multiclass":
+            names = [c for c, seen in zip(cols, self.present) if seen]
+            return self.model.probabilities(encoded, names).select(*keep, *[F.col(c) if c in names else F.lit(0.0).alias(c) for c in cols])
+        out = self.model.transform(encoded)
         if self.task.kind == "regression":
             return out.select(*keep, "prediction")
-        if self.task.kind == "binary":
-            return out.select(*keep, vector_to_array("probability")[1].alias(cols[0]))
-        # One-vs-rest margins turned into per-class probabilities that sum to one.
-        out = out.withColumn("_raw", vector_to_array("rawPrediction"))
-        ps = [1 / (1 + F.exp(-2 * F.get("_raw", F.lit(i)))) if seen else F.lit(0.0) for i, seen in enumerate(self.present)]
-        total = sum(ps[1:], ps[0])
-        return out.select(*keep, *[(p / total).alias(c) for p, c in zip(ps, cols)])
+        return out.select(*keep, vector_to_array("probability")[1].alias(cols[0]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
         about = {"task": asdict(self.task), "matrix": asdict(self.matrix), "constants": self.constants,
                  "present": self.present, "fitted": self.model is not None}
-        if self.model is not None:
+        if self.task.kind == "multiclass" and self.model is not None:
+            about |= {"starts": self.model.starts, "rounds": len(self.model.trees)}
+            self.model.save(os.path.join(path, "trees"))
+        elif self.model is not None:
             self.model.write().save(os.path.join(path, "trees"))
         spark.createDataFrame([(json.dumps(about),)], "about string").write.parquet(os.path.join(path, "about"))
 
@@ -239,8 +235,10 @@ class FittedModel:
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
         about = json.loads(spark.read.parquet(os.path.join(path, "about")).first()[0])
         task = Task(**about["task"] | {"classes": tuple(about["task"]["classes"])})
-        kind = {"binary": GBTClassificationModel, "multiclass": OneVsRestModel, "regression": GBTRegressionModel}[task.kind]
-        model = kind.load(os.path.join(path, "trees")) if about["fitted"] else None
+        trees, model = os.path.join(path, "trees"), None
+        if about["fitted"]:
+            model = (SoftmaxTrees.load(trees, about["starts"], about["rounds"]) if task.kind == "multiclass"
+                     else {"binary": GBTClassificationModel, "regression": GBTRegressionModel}[task.kind].load(trees))
         return cls(task, DesignMatrix(**about["matrix"]), model, about["constants"], about["present"])
 
 
@@ -250,9 +248,14 @@ def fit(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: Dat
 
     A training set with fewer than two rows, or with one class only, gives the constant
     model of its mean (class shares), which is what boosting converges to on such data.
+
+    Where ``config`` allows more trees than an untuned model has, a first fit without a fifth of
+    the rows finds how many improve the loss on that fifth; the model is then fitted with so many
+    trees on all rows.  If the other rows are too few to fit, a copy of all rows stands in for the fifth.
     """
     tr = matrix.transform(train.withColumn("label", task.label()).where(F.col("label").isNotNull()))
     stats = tr.agg(F.count("*").alias("n"), F.countDistinct("label").alias("k"), F.avg("label").alias("m"),
+                   F.count_if(held_out()).alias("held"), F.countDistinct(F.when(~held_out(), F.col("label"))).alias("k_rest"),
                    *[F.avg((F.col("label") == float(i)).cast("double")).alias(f"s{i}")
                      for i in range(len(task.classes))]).first()
     n, k = stats["n"], stats["k"]
@@ -264,15 +267,32 @@ def fit(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: Dat
     # Every boosting iteration runs a job per tree level over the training partitions; a
     # small training set gets few partitions so that the jobs do not schedule empty tasks.
     tr = tr.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    if estimator is None:
-        if config.trees > DEFAULT_BOOST.trees:
-            tr = with_held_rows(tr)
-            rest = tr.where(~F.col(HELD)).agg(F.count("*"), F.countDistinct("label")).first()
-            if rest[0] < 2 or (task.kind != "regression" and rest[1] < k):
-                # Too few rows to hold any out: a short fit instead.
-                config = replace(config, trees=DEFAULT_BOOST.trees)
-        estimator = {"binary": binary_model, "multiclass": multiclass_model, "regression": regression_model}[task.kind](config, seed)
-    return FittedModel(task, matrix, estimator.fit(tr), constants, present)
+    if estimator is not None:
+        return FittedModel(task, matrix, estimator.fit(tr), constants, present)
+    if config.trees > DEFAULT_BOOST.trees:
+        enough = 0 < stats["held"] <= n - 2 and (task.kind == "regression" or stats["k_rest"] == k)
+        marked = tr.withColumn(HELD, held_out()) if enough else tr.withColumn(HELD, F.lit(False)).union(tr.withColumn(HELD, F.lit(True)))
+        config = replace(config, trees=_useful_trees(task, config, marked, shares, seed))
+    return FittedModel(task, matrix, _boosted(task, config, tr, shares, seed), constants, present)
+
+
+def _boosted(task: Task, config: BoostConfig, rows: DataFrame, shares: list[float], seed: int, held: DataFrame | None = None):
+    """A boosted model of ``rows``; for several classes those without rows are left out."""
+    if task.kind != "multiclass":
+        return {"binary": binary_model, "regression": regression_model}[task.kind](config, seed).fit(rows)
+    number = {float(i): float(sum(s > 0 for s in shares[:i])) for i, s in enumerate(shares) if s > 0}
+    dense = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])
+    rows, held = (None if r is None else r.withColumn("label", dense[F.col("label")]) for r in (rows, held))
+    return fit_softmax_trees(rows, [s for s in shares if s > 0], config, seed, held)
+
+
+def _useful_trees(task: Task, config: BoostConfig, marked: DataFrame, shares: list[float], seed: int) -> int:
+    """How many trees still improve the loss on the marked rows, when the others train them."""
+    if task.kind == "multiclass":
+        trees = _boosted(task, config, marked.where(~F.col(HELD)), shares, seed, marked.where(HELD)).trees
+        return trees[0].getNumTrees if trees else 0
+    model = {"binary": binary_model, "regression": regression_model}[task.kind](config, seed, validationIndicatorCol=HELD)
+    return model.fit(marked).getNumTrees
 
 
 def fit_and_score(task: Task, config: BoostConfig | None, matrix: DesignMatrix, train: DataFrame,
@@ -294,7 +314,7 @@ def resample_fits(task: Task, configs: dict[int, BoostConfig], matrix: DesignMat
     ``folds`` holds the training rows with ``repeat`` and ``fold``.  Predictions land in
     ``out_path`` partitioned by config, repeat and fold.
     """
-    folds = folds.persist()
+    folds = matrix.transform(folds).persist()
     pairs = sorted((r["repeat"], r["fold"]) for r in folds.select("repeat", "fold").distinct().collect())
     if repeats is not None:
         pairs = [p for p in pairs if p[0] in set(repeats)]

@@ -15,6 +15,11 @@ MATCHUP = "pff_primaryDefensiveCoverageMatchupNflId"
 COVERAGE_COLUMNS = ["gameId", "playId", "nflId", "defender_nflId", "cb_x", "cb_y", "cb_align_x", "cb_align_y"]
 
 
+def alignment(cb_x: F.Column, cb_y: F.Column, x: F.Column, y: F.Column) -> list[F.Column]:
+    """Where a defender stands from a receiver: cb_align_x to the outside and cb_align_y downfield."""
+    return [ifelse(cb_x > field.OUTSIDE_CENTRE, cb_x - x, x - cb_x).alias("cb_align_x"), (cb_y - y).alias("cb_align_y")]
+
+
 def man_defender_positions(tracking: DataFrame, player_play: DataFrame, slots: DataFrame) -> DataFrame:
     """Per (play, covered receiver) of a slot: the MAN defender with the smallest nflId and
     its normalised position on a SNAP frame (earliest SNAP frame if there are several)."""
@@ -46,11 +51,9 @@ def coverage_alignment(slots: DataFrame, defenders: DataFrame,
     d = defenders.alias("d")
     joined = s.join(d, (F.col("s.gameId") == F.col("d.gameId")) & (F.col("s.playId") == F.col("d.playId"))
                     & (F.col("s.nflId") == F.col("d.covered")), "left")
-    cb_x, x = F.col("d.cb_x"), F.col("s.x")
     return joined.select(
         F.col("s.gameId").alias("gameId"), F.col("s.playId").alias("playId"), F.col("s.nflId").alias("nflId"),
-        F.col("d.defender_nflId").alias("defender_nflId"), cb_x.alias("cb_x"), F.col("d.cb_y").alias("cb_y"),
-        ifelse(cb_x > field.OUTSIDE_CENTRE, cb_x - x, x - cb_x).alias("cb_align_x"),
-        (F.col("d.cb_y") - F.col("s.y")).alias("cb_align_y"),
+        F.col("d.defender_nflId").alias("defender_nflId"), F.col("d.cb_x").alias("cb_x"), F.col("d.cb_y").alias("cb_y"),
+        *alignment(F.col("d.cb_x"), F.col("d.cb_y"), F.col("s.x"), F.col("s.y")),
         *[F.col(f"s.{c}").alias(c) for c in carry],
     )

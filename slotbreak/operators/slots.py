@@ -47,36 +47,39 @@ def formation_extent(snap_rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col("club") == BALL_CLUB, F.col("x"))).alias("ball_x"))
 
 
-def slot_candidates(snap_rows: DataFrame, player_play: DataFrame) -> DataFrame:
-    """Snap rows with the formation extent of their play and each player's route flag."""
+def with_formation_extent(snap_rows: DataFrame) -> DataFrame:
+    """Snap rows with the formation extent of their play."""
     w = Window.partitionBy("gameId", "playId")
-    roles = distinct_roles(player_play).select(*ROLE_KEY, "wasRunningRoute")
-    with_extent = snap_rows.withColumns({
+    return snap_rows.withColumns({
         "left": F.min("x").over(w),
         "right": F.max("x").over(w),
         # With no ball row the ball counts as minus infinity, so no player is too close to it.
         "ball_x": F.coalesce(F.max(F.when(F.col("club") == BALL_CLUB, F.col("x"))).over(w),
                              F.lit(float("-inf"))),
     })
-    return with_extent.join(roles, ROLE_KEY, "left")
 
 
-def detect_slots_full(tracking: DataFrame, scope: DataFrame, player_play: DataFrame) -> DataFrame:
-    """Slot rows with the working columns later steps need (yl, frameId, play context)."""
-    cand = slot_candidates(snap_event_rows(tracking, scope), player_play)
+def slots_among(rows: DataFrame) -> DataFrame:
+    """The slot receivers among rows with formation extent and route flag, with their distances."""
     yl = field.normalized_yardline(F.col("absoluteYardlineNumber"), F.col("playDirection"))
     x, bx = F.col("x"), F.col("ball_x")
     cond = ((F.col("left") < x) & (x < F.col("right"))
             & (F.col("wasRunningRoute") == F.lit(True))
             & ((x < bx - BALL_CLEARANCE) | (x > bx + BALL_CLEARANCE))
             & ~(F.col("yl") - F.col("y") > MAX_DEPTH_BEHIND_LINE))
-    return (cand.withColumn("yl", yl).where(cond)
+    return (rows.withColumn("yl", yl).where(cond)
             .withColumns({
                 "dist_football": F.abs(x - bx),
                 "dist_outside": F.least(F.abs(x - F.col("left")), F.abs(x - F.col("right"))),
             }))
 
 
+def detect_slots_full(tracking: DataFrame, scope: DataFrame, player_play: DataFrame) -> DataFrame:
+    """Slot rows with the working columns later steps need (yl, frameId, play context)."""
+    roles = distinct_roles(player_play).select(*ROLE_KEY, "wasRunningRoute")
+    return slots_among(with_formation_extent(snap_event_rows(tracking, scope)).join(roles, ROLE_KEY, "left"))
+
+
 SLOT_COLUMNS = ["gameId", "playId", "nflId", "club", "x", "y", "dist_football", "dist_outside"]
 
 

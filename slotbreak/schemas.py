@@ -73,6 +73,18 @@ PLAYERS = _struct(
     ("position", S), ("displayName", S),
 )
 
+SEASON_PLAYS = _struct(
+    ("gameId", L), ("playId", L), ("season", I), ("week", I), ("possessionTeam", S), ("defensiveTeam", S),
+    ("playDirection", S), ("absoluteYardlineNumber", I), ("down", I), ("yardsToGo", I), ("offenseFormation", S),
+    ("receiverAlignment", S), ("isDropback", B), ("pff_manZone", S), ("qbSpike", B), ("is_screen_pass", B),
+    ("is_trick_play", B),
+)
+
+SEASON_SNAPS = _struct(
+    ("gameId", L), ("playId", L), ("nflId", L), ("club", S), ("x", D), ("y", D), ("wasRunningRoute", B),
+    ("defender_x", D), ("defender_y", D), ("direction_break", S), ("start_break_play", D),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "tracking": TRACKING,
     "plays": PLAYS,
@@ -81,6 +93,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "pbp": PBP,
     "games": GAMES,
     "players": PLAYERS,
+    "season_plays": SEASON_PLAYS,
+    "season_snaps": SEASON_SNAPS,
 }
 
 TRACKING_MEASURES = ("x", "y", "s", "a", "dis", "o", "dir")

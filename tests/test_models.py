@@ -1,10 +1,11 @@
 """Fitted models on made-up feature rows that carry a real signal."""
 
+import math
 import random
 
 import pytest
 
-from slotbreak.ml import metrics
+from slotbreak.ml import metrics, models
 from slotbreak.ml.models import DIRECTION, DIRECTION_4, BoostConfig, DesignMatrix, FittedModel, Task, fit, fit_and_score
 from slotbreak.sources.csv_io import read_csv_with_schema
 
@@ -25,6 +26,50 @@ def test_boosting_with_many_trees_stops_early_and_learns(spark):
     assert metrics.binary_auc(scored, "prob_inside", "direction_break", "inside").first()["auc"] > 0.85
 
 
+class OneSplit:
+    """A regression tree with one split, restated: the cut with the least squared error, and the mean on either side."""
+
+    def __init__(self, xs, ys):
+        def error(cut):
+            sides = [[y for x, y in zip(xs, ys) if (x <= cut) == left] for left in (True, False)]
+            return sum(sum((y - sum(s) / len(s)) ** 2 for y in s) for s in sides), cut
+        self.cut = min(error(cut) for cut in sorted(set(xs))[:-1])[1]
+        self.means = {left: sum(y for x, y in zip(xs, ys) if (x <= self.cut) == left) / sum((x <= self.cut) == left for x in xs) for left in (True, False)}
+
+    def __call__(self, x):
+        return self.means[x <= self.cut]
+
+
+def test_four_class_probabilities_equal_a_restatement(spark):
+    rng, classes = random.Random(36), DIRECTION_4.classes  # made-up rows without tied splits
+    rows = [(float(x), classes[min(3, max(0, x // 10 + rng.choice([0, 0, 0, 1])))]) for x in range(40)]
+    train = spark.createDataFrame(rows, "x double, direction_break string")
+    model = fit(DIRECTION_4, BoostConfig(trees=12, tree_depth=1, learn_rate=0.5), DesignMatrix({}, ["x"]), train, 7)
+    xs = [x for x, _ in rows]
+    scores = {c: [math.log(sum(k == c for _, k in rows) / len(rows))] * len(rows) for c in classes}
+    shares = lambda i: {c: math.exp(scores[c][i]) / sum(math.exp(scores[k][i]) for k in classes) for c in classes}
+    for _ in range(12):
+        now = [shares(i) for i in range(len(rows))]
+        for c in classes:
+            tree = OneSplit(xs, [(k == c) - p[c] for (_, k), p in zip(rows, now)])
+            scores[c] = [s + 0.5 * tree(x) for s, x in zip(scores[c], xs)]
+    got = {r.x: r for r in model.score(train, ["x"]).collect()}
+    for i, x in enumerate(xs):
+        assert [got[x][f"prob_{c}"] for c in classes] == pytest.approx([shares(i)[c] for c in classes], abs=1e-9)
+
+
+@pytest.mark.parametrize("task", [DIRECTION, DIRECTION_4, Task("width", "width", "regression")])
+@pytest.mark.parametrize("n", [6, 60])
+def test_the_final_fit_has_all_rows_and_no_fixed_number_of_trees(spark, monkeypatch, task, n):
+    fits = []
+    boosted = models._boosted
+    monkeypatch.setattr(models, "_boosted", lambda task, config, rows, *more: fits.append((config.trees, rows.count())) or boosted(task, config, rows, *more))
+    monkeypatch.setattr(models, "_useful_trees", lambda task, config, marked, *more: fits.append((config.trees, marked.where("_held").count())) or 17)
+    train = rows_with_signal(spark, ["outside", "inside"], n, 9)
+    fit(task, BoostConfig(trees=40, tree_depth=1, learn_rate=0.01), DesignMatrix.learn(train, ["hash"], ["width", "noise"]), train, 7)
+    assert [f[0] for f in fits] == [40, 17] and fits[1][1] == n and fits[0][1] > 0
+
+
 def test_class_without_training_rows_has_probability_zero(spark):
     train = rows_with_signal(spark, ["inside", "outside", "both"], 90, 3)
     matrix = DesignMatrix.learn(train, ["hash"], ["width", "noise"])
