@@ -170,6 +170,34 @@ COVERAGE_ALIGNMENT_SQL = _with(*_CHAIN, _COVERAGE) + (
 
 SLOT_FEATURES_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + "\nSELECT * FROM features"
 
+# Slot receivers of the seasons with recorded snaps: the same rules on one row per player.
+SEASON_FEATURES_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """,
+recorded AS (
+  SELECT s.gameId, s.playId, s.nflId, s.club, s.wasRunningRoute, s.direction_break, s.start_break_play, p.season, p.week, p.yardsToGo,
+    p.absoluteYardlineNumber, p.offenseFormation, p.receiverAlignment,
+    CASE playDirection WHEN 'left' THEN CAST(160 AS DOUBLE) / 3 - s.y WHEN 'right' THEN s.y END AS x,
+    CASE playDirection WHEN 'left' THEN CAST(120 AS DOUBLE) - s.x WHEN 'right' THEN s.x END AS y,
+    CASE playDirection WHEN 'left' THEN CAST(160 AS DOUBLE) / 3 - defender_y WHEN 'right' THEN defender_y END AS dx,
+    CASE playDirection WHEN 'left' THEN CAST(120 AS DOUBLE) - defender_x WHEN 'right' THEN defender_x END AS dy,
+    CASE playDirection WHEN 'left' THEN CAST(120 AS DOUBLE) - absoluteYardlineNumber WHEN 'right' THEN absoluteYardlineNumber END AS line
+  FROM (SELECT DISTINCT * FROM season_snaps) s JOIN season_plays p ON p.gameId = s.gameId AND p.playId = s.playId
+  WHERE isDropback AND pff_manZone = 'Man' AND NOT is_screen_pass AND NOT is_trick_play AND NOT qbSpike
+    AND s.club IN (p.possessionTeam, 'football')
+),
+recorded_plays AS (
+  SELECT *, min(x) OVER play AS lft, max(x) OVER play AS rgt,
+    coalesce(max(CASE WHEN club = 'football' THEN x END) OVER play, CAST('-inf' AS DOUBLE)) AS bx
+  FROM recorded WINDOW play AS (PARTITION BY gameId, playId)
+)
+SELECT wk.season, f.week, f.gameId, f.playId, f.nflId, direction_break, start_break_play, club, yardsToGo, absoluteYardlineNumber,
+  offenseFormation, receiverAlignment, dist_football, dist_outside, cb_align_x, cb_align_y
+FROM features f LEFT JOIN (SELECT DISTINCT gameId, season FROM games) wk ON wk.gameId = f.gameId
+UNION ALL
+SELECT season, week, gameId, playId, nflId, direction_break, start_break_play, club, yardsToGo, absoluteYardlineNumber,
+  offenseFormation, receiverAlignment, abs(x - bx), least(abs(x - lft), abs(x - rgt)),
+  CASE WHEN dx > CAST(157 AS DOUBLE) / 6 THEN dx - x ELSE x - dx END, dy - y
+FROM recorded_plays WHERE lft < x AND x < rgt AND wasRunningRoute AND (x < bx - 5 OR x > bx + 5) AND NOT line - y > 3 AND direction_break IS NOT NULL"""
+
 FEATURES_DIRECTION_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """
 SELECT gameId, playId, nflId, period, direction_break, club, yardsToGo, absoluteYardlineNumber,
        offenseFormation, receiverAlignment, dist_football, dist_outside, cb_align_x, cb_align_y

@@ -48,19 +48,18 @@ def tracking_quality_report(tracking: DataFrame) -> DataFrame:
         F.max("frameId").alias("hi"),
         F.bool_or(F.col("event") == "ball_snap").alias("has_ball_snap"),
         F.bool_or(F.col("frameType") == "SNAP").alias("has_snap_frame"))
-    row_checks = entities.agg(
-        F.sum("repeated_row").alias("repeated_row"),
-        F.sum("null_play_direction").alias("null_play_direction"),
-        F.sum("nan_measure").alias("nan_measure"),
-        F.count_if(F.col("n_frames") != F.col("hi") - F.col("lo") + 1).alias("frame_gap"))
+    row_checks = ["repeated_row", "null_play_direction", "nan_measure", "frame_gap"]
+    entities = entities.withColumn("frame_gap", (F.col("n_frames") != F.col("hi") - F.col("lo") + 1).cast("long"))
     plays = (entities.groupBy("gameId", "playId")
-             .agg(F.bool_or(F.col("nflId").isNull()).alias("ball"),
+             .agg(*[F.sum(c).alias(c) for c in row_checks],
+                  F.bool_or(F.col("nflId").isNull()).alias("ball"),
                   F.bool_or("has_ball_snap").alias("snap_event"),
                   F.bool_or("has_snap_frame").alias("snap_frame"))
-             .agg(F.count_if(~F.col("ball")).alias("play_without_ball"),
+             .agg(*[F.sum(c).alias(c) for c in row_checks],
+                  F.count_if(~F.col("ball")).alias("play_without_ball"),
                   F.count_if(~F.coalesce(F.col("snap_event"), F.lit(False))).alias("play_without_ball_snap"),
                   F.count_if(~F.coalesce(F.col("snap_frame"), F.lit(False))).alias("play_without_snap_frame")))
-    return _as_checks(row_checks).unionByName(_as_checks(plays))
+    return _as_checks(plays)
 
 
 def _as_checks(one_row: DataFrame) -> DataFrame:

@@ -111,8 +111,8 @@ FROM plays"""
 
 # The play shown by the single-play jobs.
 _SHOWCASE = fs._with(*fs._CHAIN, fs._ROUTES, fs._COVERAGE, fs._FEATURES) + """,
-showcase AS (SELECT gameId AS sg, playId AS sp FROM features GROUP BY gameId, playId
-             ORDER BY count(*) DESC, gameId, playId LIMIT 1)"""
+showcase AS (SELECT gameId AS sg, playId AS sp FROM slots GROUP BY gameId, playId
+             ORDER BY count(DISTINCT nflId) DESC, gameId, playId LIMIT 1)"""
 
 PLAY_SLICE_SQL = _SHOWCASE + """
 SELECT t.gameId, t.playId, t.nflId, t.frameId, t.club, t.x, t.y, t.event, p.quarter, p.possessionTeam,

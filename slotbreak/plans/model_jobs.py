@@ -387,10 +387,11 @@ def with_predictions(rows: DataFrame, direction: models.FittedModel, depth: mode
 def single_play_scoring(spark, folder, game_id: int | None = None, play_id: int | None = None,
                         design: TuningDesign = DEFAULT_DESIGN) -> DataFrame:
     """Score the slot receivers of one play with the stored direction and depth models of weeks 1-7."""
-    from slotbreak.plans.display_jobs import showcase_play
-    if game_id is None:
-        game_id, play_id = showcase_play(spark, folder)
-    feats = feature_table(spark, folder).where((F.col("gameId") == game_id) & (F.col("playId") == play_id))
+    feats = feature_table(spark, folder)
+    if game_id is None:  # the play with the most labelled receivers
+        most = feats.groupBy("gameId", "playId").count().orderBy(F.desc("count"), "gameId", "playId").first()
+        game_id, play_id = most[:2] if most else (-1, -1)
+    feats = feats.where((F.col("gameId") == game_id) & (F.col("playId") == play_id))
     return with_predictions(feats, direction_model(spark, folder, design), depth_model(spark, folder, design)).select(
         *KEY, "direction_break", "start_break_play", "prob_inside", "predicted_direction", "predicted_depth")
 

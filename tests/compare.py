@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["tracking", "plays", "player_play", "charting", "pbp", "games", "players"]
+TABLES = ["tracking", "plays", "player_play", "charting", "pbp", "games", "players", "season_plays", "season_snaps"]
 
 
 def duck(folder: str):

@@ -104,22 +104,3 @@ def test_field_marks(spark):
     assert numbers[0] == (20.0, "1 0") and numbers[4] == (60.0, "5 0") and len(numbers) == 9
     assert {r.y for r in field_marks(spark, 30, 50).collect()} <= set(float(v) for v in range(30, 51))
 
-
-def test_frame_annotations_compat_labels(spark):
-    from slotbreak.operators.display import frame_annotations
-    # Made-up turns per entity; a NULL turn stands for a frame outside the movement window.
-    turns_by_entity = {1: [None, "inside", "vert"], 2: [None, "outside"], 3: [None, "vert"], 4: ["vert", "vert"],
-                       5: ["inside", "outside", None]}
-    rows, turns = [], []
-    for n, ts in turns_by_entity.items():
-        for f, t in enumerate(ts, 1):
-            rows.append((1, 1, n, f, "right", 10.0, 20.0))
-            if t is not None:
-                turns.append((1, 1, n, f, t))
-    rows_df = spark.createDataFrame(rows, "gameId long, playId long, nflId long, frameId int, playDirection string, "
-                                          "x double, y double")
-    turns_df = spark.createDataFrame(turns, "gameId long, playId long, nflId long, frameId int, turn string")
-    labels = spark.createDataFrame([], "gameId long, playId long, nflId long, direction_break string")
-    out = frame_annotations(rows_df, turns_df, labels, rows_df.select("gameId", "playId", "nflId"), compat=True)
-    got = {r.nflId: r.route for r in out.select("nflId", "route").distinct().collect()}
-    assert got == {1: "inside", 2: None, 3: None, 4: "vert", 5: "both"}

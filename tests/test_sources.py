@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import Row
 
-from slotbreak.schemas import PLAYER_PLAY
+from slotbreak.schemas import PLAYER_PLAY, TRACKING
 from slotbreak.sources import csv_io
 from slotbreak.sources.tables import SchemaMismatch, read_with_schema
 
@@ -36,3 +36,16 @@ def test_csv_round_trip_keeps_text_and_types(spark, tmp_path):
         wd = {k: (None if v in ("", "NA") else v) for k, v in wd.items()}
         assert g.asDict() == wd
     assert isinstance(got[0], Row)
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # Made-up deliveries: the second has its columns in another order, the third lacks one and has one more.
+    files = {1: "gameId,playId,x,club\n1,10,1.5,NA\n", 2: "club,x,playId,gameId\nKC,2.5,20,2\n", 3: "x,club,note,gameId\n3.5,LV,late,3\n"}
+    for week, text in files.items():
+        (tmp_path / f"week_{week}.csv").write_text(text)
+    rows = csv_io.read_weekly_tracking(spark, {w: str(tmp_path / f"week_{w}.csv") for w in files})
+    assert rows.columns == [*TRACKING.names, "week"]
+    got = {(r.gameId, r.playId, r.x, r.club, r.week, r.frameId) for r in rows.collect()}
+    assert got == {(1, 10, 1.5, None, 1, None), (2, 20, 2.5, "KC", 2, None), (3, None, 3.5, "LV", 3, None)}
+    both = csv_io.read_csv_with_schema(spark, [str(tmp_path / f"week_{w}.csv") for w in (1, 2)], TRACKING)
+    assert {(r.gameId, r.x) for r in both.collect()} == {(1, 1.5), (2, 2.5)}
