@@ -53,9 +53,13 @@ promote products derived from this software without specific prior written permi
 SHINGLE, CONTAINED = 5, 0.8
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Words in lower case without punctuation at their ends."""
-    return [w.strip(b".,;:!?#$%&*|<>\"'()[]") for w in text.lower().split()]
+def words_of(text: bytes) -> tuple[list[bytes], list[int]]:
+    """Words in lower case without punctuation at their ends, and their places among all words of the text.
+
+    Words of punctuation alone, such as the marks before each line of a comment, are left out.
+    """
+    words = [w.strip(b".,;:!?#$%&*|<>\"'()[]/\\{}=-_~`^@+") for w in text.lower().split()]
+    return [w for w in words if w], [i for i, w in enumerate(words) if w]
 
 
 def bands_for(likeness: float, missed: float) -> int:
@@ -109,7 +113,7 @@ class Templates:
     def __init__(self, notices: list[tuple[str, str]], missed: float):
         groups: dict[tuple[int, int], list] = {}
         for name, text in sorted(notices):
-            words = word_hashes(words_of(text.encode()))
+            words = word_hashes(words_of(text.encode())[0])
             width = min(SHINGLE, len(words))
             if width:
                 shingles = np.unique(window_hashes(words, width))
@@ -123,7 +127,8 @@ class Templates:
 
     def found(self, texts: list[bytes]) -> list[tuple[int, str, int, int, float]]:
         """(text number, template, first word, end word, containment) of each notice in the texts."""
-        hashes = [word_hashes(words_of(t)) for t in texts]
+        split = [words_of(t) for t in texts]
+        hashes, at_word = [word_hashes(w) for w, _ in split], np.array([i for _, places in split for i in places], np.int64)
         words, doc = np.concatenate([np.empty(0, np.uint64), *hashes]), np.repeat(np.arange(len(texts)), [len(h) for h in hashes])
         first_word, out = np.cumsum([0] + [len(h) for h in hashes]), []
         for width, size, group, bands in self.classes:
@@ -149,8 +154,7 @@ class Templates:
                 hits = hits[np.isin(shingles[hits], wanted)]
                 places = place[hits]
                 for a, b, n in located(places, doc[places], shingles[hits], len(wanted), 2 * size):
-                    text = int(doc[places[a]])
-                    out.append((text, name, int(places[a] - first_word[text]), int(places[b] + width - first_word[text]), n / len(wanted), n))
+                    out.append((int(doc[places[a]]), name, int(at_word[places[a]]), int(at_word[places[b] + width - 1]) + 1, n / len(wanted), n))
         return strongest(out)
 
 
