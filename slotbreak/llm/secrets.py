@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import random
 import re
 import string
+from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
@@ -22,6 +24,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Long strings whose form shows what they are: identifiers of records, and anything in a link.
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+LINK = re.compile(r"https?://[^\s\"'<>]+")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 CODES = np.zeros(128, np.int64)
@@ -59,15 +64,33 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def free_identifiers(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
-    """Long identifiers that touch none of the spans, which are in order of their start."""
+    """Long identifiers that touch none of the spans, which are in order of their start.
+
+    Links, UUIDs and encoded prose are left out.
+    """
     i, furthest = 0, 0
+    if "://" in text:
+        spans = sorted([*spans, *((m.start(), -1, m.end()) for m in LINK.finditer(text))])
     for m in IDENTIFIER.finditer(text):
         while i < len(spans) and spans[i][0] < m.end():
             i, furthest = i + 1, max(furthest, spans[i][2])
-        if furthest <= m.start():
+        if furthest <= m.start() and not UUID.fullmatch(m[0]) and not encoded_prose(m[0]):
             yield m
 
 
+def encoded_prose(value: str) -> bool:
+    """Whether a string is readable text in base64; random bytes hardly ever are."""
+    try:
+        data = b64decode(value.rstrip("=")[:len(value.rstrip("=")) // 4 * 4], b"-_" if "-" in value or "_" in value else None, validate=True)
+    except ValueError:
+        return False
+    try:  # a character may be cut off at the end
+        text = codecs.getincrementaldecoder("utf-8")().decode(data)
+    except UnicodeDecodeError:
+        return False
+    return " " in text and text.replace("\n", " ").isprintable()
+
+
 def steps(value: str) -> np.ndarray:
     """The character pairs of a value as numbers, its start included; 0 stands for start and for other characters."""
     codes = CODES[np.minimum(np.frombuffer(value.encode("ascii", "replace"), np.uint8), 127)]
@@ -79,7 +102,7 @@ def known_samples(each: int = 600) -> Iterator[tuple[str, int]]:
 
     Random ones (1) have 20 to 64 characters of each of the key alphabets. Identifiers (0) are words joined in
     the usual ways (snake_case, kebab-case, CONSTANT, camelCase, PascalCase, paths, compound words), some with a
-    number, then long numbers and rulers of one repeated sign.
+    number, names of devices and packages, then long numbers and rulers of one repeated sign.
     """
     rng = random.Random(0)
     for alphabet in KEY_ALPHABETS:
@@ -89,6 +112,9 @@ def known_samples(each: int = 600) -> Iterator[tuple[str, int]]:
         for _ in range(each):
             number = rng.choice(["", "", str(rng.randint(0, 9)), str(rng.randint(10, 99_999))])
             yield join([*rng.choices(WORDS, k=rng.randint(3, 6)), *[number] * bool(number)]), 0
+    for _ in range(2 * each):
+        parts = [rng.choice(["", rng.choice("abcdefgrstvwx")]) + rng.choice(WORDS)[:rng.randint(2, 5)] + str(rng.choice(["", rng.randint(0, 9), rng.randint(100, 9999)])) + rng.choice(["", "", "au", "x", "mon"]) for _ in range(rng.randint(3, 5))]
+        yield rng.choice("--_").join(parts), 0
     yield from (("".join(rng.choices(string.digits, k=rng.randint(20, 30))), 0) for _ in range(each))
     yield from ((sign * 40, 0) for sign in "=-_+/" for _ in range(each // 20))
 
