@@ -7,6 +7,7 @@ values, so that runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.compare_with_edits(documents(spark, folder))
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """Each document with pseudonyms in place of personal data."""
-    return pseudonyms.pseudonymized(documents(spark, folder), key)
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Each document with pseudonyms in place of personal data.
+
+    The secret key is given or read from the environment variable PSEUDONYM_KEY. Without either a new one is made
+    and forgotten: equal values are then linked within this run only, and nobody can undo the pseudonyms.
+    """
+    return pseudonyms.pseudonymized(documents(spark, folder), key or os.environ.get("PSEUDONYM_KEY") or token_hex(32))
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:

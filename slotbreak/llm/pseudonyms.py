@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 13 to 19 digits in one run, or in the groups printed on cards, with spaces or hyphens between them.
-CARD = (r"(?<![0-9+]|[0-9]-)(?=[3-6]|2[ -]?(?:2[ -]?0[ -]?[0-4]|2[ -]?2[ -]?[1-9]|2[ -]?[3-9]|[3-6]|7[ -]?[01]|7[ -]?2[ -]?0))"
+CARD = (r"(?<![0-9+]|[0-9]-|\b[A-Z]{2}|\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){0,6} )(?=[3-6]|2[ -]?(?:2[ -]?0[ -]?[0-4]|2[ -]?2[ -]?[1-9]|2[ -]?[3-9]|[3-6]|7[ -]?[01]|7[ -]?2[ -]?0))"
         r"(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})(?![0-9])")
+#: Country, check digits and account, in one run or in groups of four.
+IBAN = r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
+#: A US social security number: area, group and serial number.
+SOCIAL = r"(?<![0-9]|[0-9]-)(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])"
 #: After a space a date, an address or a card number is no part of the phone number before it.
 OTHER = r"[0-9]{4}[./-][01]?[0-9][./-]|[0-9]{1,3}[./][0-9]{1,3}[./]|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{13}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{4}"
 #: With a country code (7 to 15 digits in all), ten digits as 3-3-4, or with a leading zero in pairs or after an area code.
@@ -101,6 +105,29 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return F.when(luhn_digit(body) == F.substring(value, -1, 1), laid_out(value, F.concat(new, luhn_digit(new)))).otherwise(value)
 
 
+def iban_digits(country: Column, account: Column) -> Column:
+    """The check digits that make an account number valid: letters count from 10, and the whole is 1 modulo 97."""
+    value = lambda c: F.when(c.between("0", "9"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda r, c: (r * F.when(c.between("0", "9"), 10).otherwise(100) + value(c)) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def iban_pseudonym(value: Column, key: str) -> Column:
+    """A valid account number of the same country, with the same letters, for a valid one; others stay."""
+    country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    packed = lambda x: F.replace(x, F.lit(" "), F.lit(""))
+    new = laid_out(account, permuted_digits(bare(account), key, "iban"))
+    valid = (iban_digits(country, packed(account)) == F.substring(value, 3, 2)) & (F.length(bare(account)) > 1)
+    return F.when(valid, F.concat(country, iban_digits(country, packed(new)), new)).otherwise(value)
+
+
+def social_pseudonym(value: Column, key: str) -> Column:
+    """Another social security number that could have been issued: areas 001 to 899 without 666."""
+    part = [F.element_at(F.split(value, "-"), i).cast("long") for i in (1, 2, 3)]
+    area, rest = permuted(part[0] - F.when(part[0] > 666, 2).otherwise(1), (part[1] - 1) * 9999 + part[2] - 1, (898, 99 * 9999), key, F.lit("social"))
+    return F.format_string("%03d-%02d-%04d", area + F.when(area >= 665, 2).otherwise(1), F.floor(rest / 9999) + 1, rest % 9999 + 1)
+
+
 def phone_pseudonym(value: Column, key: str) -> Column:
     """Another national number in the same layout; the country code stays."""
     head = F.regexp_extract(value, PHONE_HEAD, 0)
@@ -156,7 +183,7 @@ def email_pseudonym(value: Column, key: str) -> Column:
 
 #: Kinds in the order in which they are replaced.
 KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
-    "email": (EMAIL, email_pseudonym), "phone": (PHONE, phone_pseudonym), "address": (ADDRESS, address_pseudonym),
+    "email": (EMAIL, email_pseudonym), "iban": (IBAN, iban_pseudonym), "social": (SOCIAL, social_pseudonym), "phone": (PHONE, phone_pseudonym), "address": (ADDRESS, address_pseudonym),
     "date": (DATE, date_pseudonym), "card": (CARD, card_pseudonym),
 }
 
@@ -164,9 +191,9 @@ KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """Return (doc_id, text, n_replaced) for every row of ``docs`` (doc_id, text).
 
-    Valid card numbers, phone numbers, IPv4 addresses and dates become other valid values of the same form,
-    in the common spellings, under a keyed permutation, so equal values stay equal and different ones stay different; e-mail
-    addresses get a keyed name. All other text stays. A null text stays null with nothing replaced; repeated
+    Valid card, account (IBAN) and social security numbers, phone numbers, IPv4 addresses and dates become other
+    valid values of the same form, in the common spellings, under a keyed permutation, so equal values stay equal and different ones stay different; e-mail
+    addresses get a keyed name. Who knows ``key`` can undo all but the names. All other text stays. A null text stays null with nothing replaced; repeated
     rows come back repeated.
     """
     out = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced"))
