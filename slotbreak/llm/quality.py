@@ -117,7 +117,8 @@ def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept`` to measured rows with a stratum: not failed by the base rules or a certified cut-off."""
     wide = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.min("cutoff"))
     limits = wide.select(F.col("stratum").alias("of_stratum"), F.struct(*RULES).alias("limits"))
-    joined = rows.join(limits, F.col("stratum") == F.col("of_stratum"), "left")
+    # One row per stratum with enough labelled documents, so the texts stay where they are.
+    joined = rows.join(F.broadcast(limits), F.col("stratum") == F.col("of_stratum"), "left")
     rejected = F.lit(False)
     for rule, (value, _) in RULES.items():
         ratio = F.expr(" / ".join(f"measures.{x}" for x in value.split(" / ")))
@@ -136,14 +137,26 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, risk: float = 0.02, err
     return judged(rows, certified_cutoffs(with_labels(rows, labels), risk, error)).select("doc_id", "measures", base_failed().alias("base_failed"), "kept")
 
 
-def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, labels: DataFrame, send: bool = False) -> DataFrame:
+    """The labelled rows with their ``quality``; ``send`` takes the labels to the rows."""
     known = labels.select(F.col("doc_id").alias("labelled_id"), "quality").filter("quality IS NOT NULL").dropDuplicates(["labelled_id"])
-    return rows.join(known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+    return rows.join(F.broadcast(known) if send else known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
+
+
+def measured_hold_out(rows: DataFrame, labels: DataFrame, most_sent: int = 1_000_000) -> DataFrame:
+    """The measures of the labelled rows of ``rows`` (doc_id, text, stratum), stored.
+
+    Up to ``most_sent`` labels are sent to the texts, so that only labelled texts are measured. More labels are joined to the
+    measures of all texts. Either way no text is moved.
+    """
+    if labels.limit(most_sent + 1).count() <= most_sent:
+        return stored(measured(with_labels(rows, labels, send=True)).drop("text"), "measures")
+    return stored(with_labels(measured(rows).drop("text"), labels), "measures")
 
 
 def accepted(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their own columns only."""
     stratum = F.concat(F.lit("="), F.coalesce("lang", F.lit("=")))
-    hold_out = stored(with_labels(measured(docs.select("doc_id", "text", stratum.alias("stratum"))).drop("text"), labels), "measures")
+    hold_out = measured_hold_out(docs.select("doc_id", "text", stratum.alias("stratum")), labels)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text", stratum.alias("stratum"))
     return judged(measured(whole), certified_cutoffs(hold_out, risk, error)).filter("kept").select("row.*")
