@@ -62,8 +62,7 @@ def test_four_class_probabilities_equal_a_restatement(spark):
 @pytest.mark.parametrize("n", [6, 60])
 def test_the_final_fit_has_all_rows_and_no_fixed_number_of_trees(spark, monkeypatch, task, n):
     fits = []
-    boosted = models._boosted
-    monkeypatch.setattr(models, "_boosted", lambda task, config, rows, *more: fits.append((config.trees, rows.count())) or boosted(task, config, rows, *more))
+    monkeypatch.setattr(models, "_boosted", lambda task, config, rows, *more: fits.append((config.trees, rows.count())))
     monkeypatch.setattr(models, "_useful_trees", lambda task, config, marked, *more: fits.append((config.trees, marked.where("_held").count())) or 17)
     train = rows_with_signal(spark, ["outside", "inside"], n, 9)
     fit(task, BoostConfig(trees=40, tree_depth=1, learn_rate=0.01), DesignMatrix.learn(train, ["hash"], ["width", "noise"]), train, 7)
