@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from slotbreak.llm.common import text_of, window_hashes, word_hashes
 from slotbreak.session import ship_package
 
-#: Documents to a chunk and words to a bucket of hashes, on average. A task holds a few of either.
-CHUNK_ROWS, BUCKET_WORDS = 1000, 2_000_000
+#: Bytes of text to a chunk and to a bucket of hashes, on average. A task holds a few of either.
+CHUNK_BYTES, BUCKET_BYTES = 4 << 20, 12 << 20
 LOW = np.uint64(32)
 
 
@@ -150,17 +150,17 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Every window of that length contains a whole block of half its length that starts at a multiple of
     this length. Such reference blocks are indexed by their hashes and probed with every rolling window of
     the corpus. Around each hit on a block that occurs again, the windows are compared by their full
-    64-bit hashes, which extends the hits to the longest exact repeats. Documents are dealt to chunks by a
-    hash of doc_id; a chunk sends each distinct hash once, so a passage that a third of all documents share
+    64-bit hashes, which extends the hits to the longest exact repeats. Documents are dealt to chunks of
+    a few megabytes by a hash of doc_id; a chunk sends each distinct hash once, so a passage that a third of all documents share
     costs one value per chunk. Texts are shuffled once and read three times.
 
     Null texts have no words. Rows with the same doc_id count as documents in the order of their texts, and
     a null doc_id comes before all others.
     """
     ship_package(docs.sparkSession)
-    block, n_rows = window // 2, docs.count()
-    chunks = max(1, n_rows // CHUNK_ROWS)
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows * 500 // BUCKET_WORDS)
+    block, n_bytes = window // 2, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(1, n_bytes // CHUNK_BYTES)
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
     texts = docs.select("doc_id", text_of(docs).cast("binary").alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
     by_chunk = texts.groupBy("chunk")
     id_name = docs.schema["doc_id"].dataType.simpleString()

@@ -15,6 +15,8 @@ from slotbreak.llm.common import map_batches, stored, text_of, text_slices
 from slotbreak.llm.components import connected_components
 
 BYTES = 8
+#: Fingerprints to a block of a long posting list.
+LIST_BLOCK = 4096
 #: Which bits a byte value sets, highest first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -104,13 +106,28 @@ def _linked_postings(max_distance, batches):
     yield links(keys, fps)
 
 
+def _dealt(postings: DataFrame, block: int) -> DataFrame:
+    """Cut posting lists beyond ``block`` fingerprints into blocks; each pair of blocks becomes a list of its own.
+
+    No task then compares more than about two blocks at a time, and every pair of the long list is in one of them.
+    """
+    n_blocks = F.ceil(F.col("count") / F.lit(block)).cast("long").alias("blocks")
+    long_lists = stored(postings.groupBy("key").count().filter(F.col("count") > block).select("key", n_blocks), "long-lists")
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("own"))
+    pairs = F.transform(others, lambda b: F.least(b, "own") * F.col("blocks") + F.greatest(b, "own"))
+    # The key of a whole list fills the lower 32 bits.
+    keys = F.when(F.col("blocks").isNull(), F.array("key")).otherwise(F.transform(pairs, lambda p: F.col("key") + F.shiftleft(p, 32)))
+    return postings.join(long_lists, "key", "left").withColumn("own", own).select(F.explode(keys).alias("key"), "fp")
+
+
 def linked_fingerprints(fps: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fps.fp`` within the distance, not every pair."""
     places = posting_keys(max_distance)
     byte = [F.shiftrightunsigned("fp", 8 * i).bitwiseAND(F.lit(255)) for i in range(BYTES)]
     keys = [sum((byte[i] * F.lit(256 ** k) for k, i in enumerate(c)), F.lit(n << 24).cast("long")) for n, c in enumerate(places)]
     postings = fps.select("fp").distinct().select(F.explode(F.array(*keys)).alias("key"), "fp")
-    return map_batches(postings.repartition("key").sortWithinPartitions("key"), partial(_linked_postings, max_distance), "a long, b long")
+    return map_batches(_dealt(postings, LIST_BLOCK).repartition("key").sortWithinPartitions("key"), partial(_linked_postings, max_distance), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
