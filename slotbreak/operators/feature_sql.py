@@ -198,6 +198,32 @@ SELECT season, week, gameId, playId, nflId, direction_break, start_break_play, c
   CASE WHEN dx > CAST(157 AS DOUBLE) / 6 THEN dx - x ELSE x - dx END, dy - y
 FROM recorded_plays WHERE lft < x AND x < rgt AND wasRunningRoute AND (x < bx - 5 OR x > bx + 5) AND NOT line - y > 3 AND direction_break IS NOT NULL"""
 
+_TEXTS = " UNION ALL ".join(f"SELECT season, '{c}' AS feature, {c} AS v FROM f"
+                            for c in ("club", "offenseFormation", "receiverAlignment", "direction_break"))
+_NUMBERS = " UNION ALL ".join(f"SELECT season, '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM f WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"
+                              for c in ("yardsToGo", "absoluteYardlineNumber", "dist_football", "dist_outside", "cb_align_x", "cb_align_y", "start_break_play"))
+_COUNTS = """SELECT y.season, feature, v, count(*) FILTER (t.season = y.season) AS c, count(*) FILTER (t.season = y.season_before) AS b
+  FROM years y JOIN {} t ON t.season IN (y.season, y.season_before) WHERE y.season_before IS NOT NULL GROUP BY ALL"""
+
+SEASON_DRIFT_SQL = f"""WITH f AS (SELECT * FROM ({SEASON_FEATURES_SQL}) WHERE season IS NOT NULL),
+years AS (SELECT season, lag(season) OVER (ORDER BY season) AS season_before FROM (SELECT DISTINCT season FROM f)),
+texts AS ({_TEXTS}),
+numbers AS ({_NUMBERS}),
+text_counts AS ({_COUNTS.format("texts")}),
+number_counts AS ({_COUNTS.format("numbers")}),
+running AS (SELECT *, sum(c) OVER upto AS cc, sum(b) OVER upto AS cb, sum(c) OVER whole AS n, sum(b) OVER whole AS nb FROM number_counts
+  WINDOW whole AS (PARTITION BY season, feature), upto AS (PARTITION BY season, feature ORDER BY v)),
+totals AS (SELECT *, sum(c) OVER whole AS n, sum(b) OVER whole AS nb FROM text_counts WINDOW whole AS (PARTITION BY season, feature)),
+changes AS (
+  SELECT season, feature, max(n) AS n, max(nb) AS nb, sum(abs(c / n - b / nb)) / 2 AS change FROM totals GROUP BY ALL
+  UNION ALL
+  SELECT season, feature, max(n), max(nb), CASE WHEN max(n) > 0 AND max(nb) > 0 THEN max(abs(cc / n - cb / nb)) END FROM running GROUP BY ALL
+)
+SELECT y.season, k.feature, y.season_before, CAST(coalesce(n, 0) AS BIGINT) AS n, CAST(coalesce(nb, 0) AS BIGINT) AS n_before, change
+FROM years y CROSS JOIN (SELECT DISTINCT feature FROM texts UNION SELECT DISTINCT feature FROM numbers) k
+LEFT JOIN changes ch ON ch.season = y.season AND ch.feature = k.feature
+WHERE y.season_before IS NOT NULL"""
+
 FEATURES_DIRECTION_SQL = _with(*_CHAIN, _ROUTES, _COVERAGE, _FEATURES) + """
 SELECT gameId, playId, nflId, period, direction_break, club, yardsToGo, absoluteYardlineNumber,
        offenseFormation, receiverAlignment, dist_football, dist_outside, cb_align_x, cb_align_y

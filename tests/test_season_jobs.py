@@ -5,7 +5,7 @@ import os
 import pytest
 
 from slotbreak.ml import summaries
-from slotbreak.operators import feature_sql
+from slotbreak.operators import drift, feature_sql
 from slotbreak.plans import season_jobs
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -17,6 +17,22 @@ def test_season_features_equal_the_sql(spark, name):
     assert assert_same(season_jobs.season_features(spark, folder), folder, feature_sql.SEASON_FEATURES_SQL) > 100
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_season_drift_equals_the_sql(spark, name):
+    folder = os.path.join(data_root(), name)
+    assert assert_same(season_jobs.season_drift(spark, folder), folder, feature_sql.SEASON_DRIFT_SQL) == 8 * 11
+
+
+def test_shifts_of_equal_disjoint_and_empty_periods(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [(1, "a", 1.0, None), (1, None, inf, nan), (3, "a", 1.0, 2.0), (3, None, inf, None), (4, "b", -inf, 2.0), (4, "c", 0.0, 3.0), (4, "c", nan, 3.0), (None, "z", 9.0, 9.0)]
+    table = spark.createDataFrame(rows, "year int, kind string, x double, y double")
+    found = {(r.year, r.feature): tuple(r)[2:] for r in drift.shifts(table, "year", ["kind"], ["x", "y"]).collect()}
+    assert found == {(3, "kind"): (1, 2, 2, 0.0), (3, "x"): (1, 2, 2, 0.0), (3, "y"): (1, 1, 0, None),
+                     (4, "kind"): (3, 3, 2, pytest.approx(1.0)), (4, "x"): (3, 2, 2, 1.0), (4, "y"): (3, 3, 1, pytest.approx(2 / 3))}
+    assert drift.shifts(table.limit(0), "year", ["kind"], ["x", "y"]).count() == 0
+
+
 def test_rules_cover_every_row_and_beat_the_commoner_direction(spark, sf001):
     rows = season_jobs.season_features(spark, sf001).where("direction_break IN ('inside', 'outside') AND season < 2023").groupBy("direction_break").count().collect()
     counts = {r[0]: r[1] for r in rows}
