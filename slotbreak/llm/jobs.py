@@ -54,7 +54,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] != "random")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined(known), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(known), 256).alias("base_sha256"), joined("spans").alias("spans"),
+                        count("random"))
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
