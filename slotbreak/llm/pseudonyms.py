@@ -7,23 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The patterns look at the next character first: what must not stand before a value takes far longer to rule out
+# and is only looked for where a value could begin.
+
 #: 13 to 19 digits in one run, or in the groups printed on cards, with spaces or hyphens between them.
-CARD = (r"(?<![0-9+]|[0-9]-|\b[A-Z]{2}|\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){0,6} )(?=[3-6]|2[ -]?(?:2[ -]?0[ -]?[0-4]|2[ -]?2[ -]?[1-9]|2[ -]?[3-9]|[3-6]|7[ -]?[01]|7[ -]?2[ -]?0))"
+CARD = (r"(?=[2-6][0-9])(?<![0-9+]|[0-9]-|\b[A-Z]{2}|\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){0,6} )(?=[3-6]|2[ -]?(?:2[ -]?0[ -]?[0-4]|2[ -]?2[ -]?[1-9]|2[ -]?[3-9]|[3-6]|7[ -]?[01]|7[ -]?2[ -]?0))"
         r"(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})(?![0-9])")
 #: Country, check digits and account, in one run or in groups of four.
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"
 #: A US social security number: area, group and serial number.
-SOCIAL = r"(?<![0-9]|[0-9]-)(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])"
+SOCIAL = r"(?=[0-9]{3}-)(?<![0-9]|[0-9]-)(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])"
 #: After a space a date, an address or a card number is no part of the phone number before it.
 OTHER = r"[0-9]{4}[./-][01]?[0-9][./-]|[0-9]{1,3}[./][0-9]{1,3}[./]|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{13}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{4}"
 #: With a country code (7 to 15 digits in all), ten digits as 3-3-4, or with a leading zero in pairs or after an area code.
-PHONE = (r"(?:\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])|\+1[ .-]?[0-9]{3}[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+PHONE = (r"(?=[+(0-9])(?:\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])|\+1[ .-]?[0-9]{3}[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
          rf"|\+[1-9][0-9]{{0,2}}(?:[ .-]?\(0\))?(?:[ ./-]?\([0-9]{{1,5}}\))?(?:(?: (?!{OTHER})|[./-])?[0-9]){{4,14}}(?![0-9])"
          r"|(?<![0-9+]|[0-9][ .-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])"
          r"|(?<![0-9+]|[0-9][ .,-])0[1-9](?:([ .-])[0-9]{2}\2[0-9]{2}\2[0-9]{2}\2[0-9]{2}|[0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})(?![0-9]|[.-][0-9]))")
 #: What stands before the national number: the country code and a zero in brackets, or the prefix of calls within a country.
 PHONE_HEAD = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})(?:[ .-]?\(0\))?|0|1(?=[ .-]))"
-ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
+ADDRESS = r"(?=[0-9])(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 YEAR = "(?:1[89]|2[01])[0-9]{2}"
 #: The twelve months with what stands between them and the day and the year; the day comes first, except in the last two.
 MONTHS = [f"{before}{month}{after}" for before, after, months in (
@@ -35,7 +38,7 @@ MONTHS = [f"{before}{month}{after}" for before, after, months in (
     ("", " ", "January February March April May June July August September October November December"),
     ("", " ", "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec")) for month in months.split()]
 DAY_FIRST = 60
-DATE = (rf"(?:(?<![0-9-]){YEAR}-[01][0-9]-[0-3][0-9](?![0-9-])|(?<![0-9]|[0-9][./-]){YEAR}([./])[01]?[0-9]\1[0-3]?[0-9](?![0-9]|[./-][0-9])"
+DATE = (rf"(?=[0-9JFMASOND])(?:(?<![0-9-]){YEAR}-[01][0-9]-[0-3][0-9](?![0-9-])|(?<![0-9]|[0-9][./-]){YEAR}([./])[01]?[0-9]\1[0-3]?[0-9](?![0-9]|[./-][0-9])"
         rf"|(?<![0-9]|[0-9][./-])[0-3]?[0-9]([./-])[0-3]?[0-9]\2{YEAR}(?![0-9]|[./-][0-9])"
         rf"|(?<![0-9])[0-3]?[0-9](?:{'|'.join(m.replace('.', '[.]') for m in MONTHS[:DAY_FIRST])}){YEAR}(?![0-9])"
         rf"|(?<![\p{{L}}])(?:{'|'.join(MONTHS[DAY_FIRST:])})[0-3]?[0-9],? {YEAR}(?![0-9]))")
