@@ -1,9 +1,10 @@
 """Tracking data quality: grain checks and a clean table with a quarantine.
 
-Both jobs shuffle tracking once, by entity (gameId, playId, nflId).  Every later
+The report shuffles tracking once, by entity (gameId, playId, nflId).  Every later
 step groups by the entity or by a superset of its columns (the full row, the frame
 key), which that partitioning already satisfies, so no second exchange of tracking
-rows is planned; play-level checks run on the small per-entity summary.
+rows is planned; play-level checks run on the small per-entity summary.  The clean table
+exchanges a hash of each row, and whole rows only where there are copies.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 from slotbreak.operators.motion import ENTITY, FRAME_KEY
 from slotbreak.schemas import TRACKING, TRACKING_MEASURES
+from slotbreak.session import new_work_folder
 
 DIRECTIONS = ("left", "right")
 FRAME_TYPES = ("BEFORE_SNAP", "SNAP", "AFTER_SNAP")
@@ -83,6 +85,26 @@ def _distinct_with_reason(tracking: DataFrame) -> DataFrame:
     return tracking.select(*cols).distinct().withColumn("reason", quarantine_reason(tracking))
 
 
+#: Row hashes that are sent to every executor at most: about 150 MB.
+MOST_SENT = 3_000_000
+
+
+def without_copies(rows: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """The distinct ``rows``; if few have copies, only those are exchanged and the others stay where they are.
+
+    A first pass exchanges a hash of each row and stores the hashes that occur again.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    path = new_work_folder(rows.sparkSession, "repeated-rows")
+    rows.select(row_hash.alias("_hash")).repartition("_hash").groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(path)
+    repeated = rows.sparkSession.read.schema("_hash long").parquet(path)
+    if repeated.count() > most_sent:
+        return rows.distinct()
+    hashed, repeated = rows.withColumn("_hash", row_hash), F.broadcast(repeated)
+    once, again = (hashed.join(repeated, "_hash", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return once.union(again.distinct())
+
+
 def _cleaned_angles(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("o", "dir")})
 
@@ -111,7 +133,7 @@ def write_clean_and_quarantine(tracking: DataFrame, out_dir: str) -> None:
     :func:`read_quarantine` read one partition each.  ``out_dir`` must not exist yet.  Clean rows have NaN
     orientation or direction as NULL; quarantined rows keep their stored values.
     """
-    distinct = _distinct_with_reason(tracking)
+    distinct = without_copies(tracking.select(*[f.name for f in TRACKING.fields])).withColumn("reason", quarantine_reason(tracking))
     is_clean = F.col("reason").isNull()
     out = distinct.withColumns({
         "o": F.when(is_clean, F.nanvl(F.col("o"), F.lit(None).cast("double"))).otherwise(F.col("o")),

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from slotbreak.operators import quality
 from slotbreak.operators import table_sql as q
 from slotbreak.plans import display_jobs as dj
 from slotbreak.plans import feature_jobs as fj
@@ -61,7 +63,6 @@ def test_display_frames_cover_animation_rows(spark, sf001):
 
 
 def test_clean_and_quarantine_partition_distinct_keys(spark, sf001, tmp_path):
-    from slotbreak.operators import quality
     from slotbreak.sources.tables import Tables
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = str(tmp_path / "cleaned")
@@ -73,3 +74,13 @@ def test_clean_and_quarantine_partition_distinct_keys(spark, sf001, tmp_path):
     assert clean.count() + quarantine.count() == n_distinct
     assert quarantine.where("reason IS NULL").count() == 0
     assert clean.join(quarantine, keys, "left_semi").count() == 0
+
+
+def test_rows_without_copies_are_not_exchanged(spark):
+    # Made-up rows; the last one occurs twice.
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "if(id = 5, double('nan'), id / 2) AS x", "id DIV 25 AS at")
+    twice = rows.union(rows.where("id = 99"))
+    for most_sent in (0, 10):
+        got = quality.without_copies(twice, most_sent).withColumn("now", F.spark_partition_id()).collect()
+        assert sorted(r.id for r in got) == list(range(100))
+    assert all(r.now == r["at"] for r in got if r.id < 99)
