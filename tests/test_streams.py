@@ -48,6 +48,16 @@ def test_ingest_restart_and_replay(spark, sf001, tmp_path):
     assert _bag(ingest.read_ingested(spark, table).collect()) == _bag(want.collect())
 
 
+def test_ingest_writes_one_file_per_small_game(spark, sf001, tmp_path):
+    rows = Tables(spark, sf001).tracking.limit(2000).withColumn("gameId", F.col("frameId") % 3)
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        ingest.append_new_rows(spark, rows, str(tmp_path / "table"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [len(list(game.rglob("*.parquet"))) for game in (tmp_path / "table").glob("gameId=*")] == [1, 1, 1]
+
+
 def test_route_labels_stream_with_restart(spark, sf001, tmp_path):
     files = _arrivals(spark, sf001, str(tmp_path / "all"), files=4)
     src = tmp_path / "src"
