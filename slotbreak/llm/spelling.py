@@ -81,7 +81,8 @@ def near_words(words: DataFrame, parts: int = 4) -> DataFrame:
     """
     keys = map_batches(words.select("word", F.col("n").cast("long")), partial(_signatures, parts), "word string, n long, key long, longer boolean")
     other = keys.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("longer").alias("as_long"))
-    pairs = keys.filter("longer").join(other, "key").filter("(NOT as_long OR word < other) AND levenshtein(word, other, 1) = 1")
+    # Spark sizes the signatures like the words they come from and would send all of them to every task.
+    pairs = keys.filter("longer").join(other.hint("merge"), "key").filter("(NOT as_long OR word < other) AND levenshtein(word, other, 1) = 1")
     pairs = pairs.select("word", "n", "other", "other_n").distinct()
     return pairs.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("back")).selectExpr(
         "if(back, other, word) AS word", "if(back, other_n, n) AS n", "if(back, word, other) AS other", "if(back, n, other_n) AS other_n")
@@ -91,7 +92,7 @@ def _ends(steps: DataFrame) -> DataFrame:
     """Follow (word, root) links to their ends, twice as far each time."""
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = stored(steps.select("word", "root").join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        steps = stored(steps.select("word", "root").join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if not steps.filter("moved").limit(1).count():
             return steps.select("word", "root")
 
@@ -106,7 +107,7 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     words = stored(word_counts(docs).filter((F.length("word") >= min_length) & (F.col("n") >= min_count)), "words")
     best = near_words(words, parts).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("m"), "other")).alias("best"))
     known = F.col("n") * ratio <= -F.col("best.m")
-    forms = stored(words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+    forms = stored(words.join(best.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                                            F.when(known, F.col("best.other")).alias("form"), F.when(known, -F.col("best.m")).alias("form_n")), "forms")
     roots = _ends(forms.filter("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

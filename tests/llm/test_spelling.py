@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from slotbreak.llm.spelling import spelling_variants
+from slotbreak.llm.spelling import near_words, spelling_variants
 
 
 def one_apart(a, b):
@@ -48,3 +48,10 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, parts):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("ab",)], "text string")).collect() == []
+
+
+def test_signatures_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("horse", 9), ("hose", 4)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    pairs = near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("horse", 9, "hose", 4), ("hose", 4, "horse", 9)}
