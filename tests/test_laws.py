@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -195,6 +196,13 @@ def test_permuted_copies_shuffle_one_column(spark):
         assert same_b == (var in ("a", explain.FULL_MODEL))
 
 
+def test_copies_of_the_rows_are_not_sent_to_every_task(spark, tmp_path):
+    spark.range(25).selectExpr("id AS k", "double(id) AS a").write.parquet(str(tmp_path / "rows"))
+    copies = explain.permuted_copies(spark.read.parquet(str(tmp_path / "rows")), ["a"], permutations=3, seed=4)
+    plan = copies._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"  # the outermost join, of copies and donors
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["inside", "outside"]), st.integers(-3, 3)), min_size=2, max_size=30))
 def test_binary_auc_property(spark, rows):
