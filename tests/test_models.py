@@ -69,6 +69,29 @@ def test_the_final_fit_has_all_rows_and_no_fixed_number_of_trees(spark, monkeypa
     assert [f[0] for f in fits] == [40, 17] and fits[1][1] == n and fits[0][1] > 0
 
 
+@pytest.mark.parametrize("task, rate", [(DIRECTION, 1.9e-4), (Task("width", "width", "regression"), 4e-5)])
+def test_no_search_for_trees_where_the_rate_allows_one_only(spark, monkeypatch, task, rate):
+    train = rows_with_signal(spark, ["outside", "inside"], 80, 5)
+    matrix, config = DesignMatrix.learn(train, ["hash"], ["width", "noise"]), BoostConfig(trees=40, tree_depth=3, learn_rate=rate)
+    known = models.TrainingRows.of(task, matrix, train)
+    assert not models.second_tree_may_help(task, config, known.spread)
+    assert models._useful_trees(task, config, known.marked(), known.shares, 7) == 1  # what the search would find
+    monkeypatch.setattr(models, "_useful_trees", None)
+    assert fit(task, config, matrix, train, 7).model.getNumTrees == 1
+
+
+def test_rows_of_a_resample_are_counted_once_for_all_configs(spark, monkeypatch, tmp_path):
+    rows = rows_with_signal(spark, ["outside", "inside"], 60, 5).selectExpr(
+        "*", "id gameId", "id playId", "id nflId", "1 repeat", "id % 2 + 1 fold")
+    counted, of = [], models.TrainingRows.of
+    monkeypatch.setattr(models.TrainingRows, "of", lambda *given: counted.append(1) or of(*given))
+    configs = {i: BoostConfig(trees=2, tree_depth=i) for i in (1, 2, 3)}
+    out = models.resample_fits(DIRECTION, configs, DesignMatrix.learn(rows, ["hash"], ["width", "noise"]), rows, str(tmp_path / "oof"), 7, 4)
+    assert len(counted) == 2
+    found = {(r.config, r.repeat, r.fold, r.gameId) for r in models.read_predictions(spark, out, DIRECTION).collect()}
+    assert found == {(c, 1, i % 2 + 1, i) for c in configs for i in range(60)}
+
+
 def test_class_without_training_rows_has_probability_zero(spark):
     train = rows_with_signal(spark, ["inside", "outside", "both"], 90, 3)
     matrix = DesignMatrix.learn(train, ["hash"], ["width", "noise"])
