@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from slotbreak.ml import metrics, models
+from slotbreak.ml import metrics, models, softmax
 from slotbreak.ml.models import DIRECTION, DIRECTION_4, BoostConfig, DesignMatrix, FittedModel, Task, fit, fit_and_score
 from slotbreak.sources.csv_io import read_csv_with_schema
 
@@ -80,6 +80,13 @@ def test_no_search_for_trees_where_the_rate_allows_one_only(spark, monkeypatch,
     assert fit(task, config, matrix, train, 7).model.getNumTrees == 1
 
 
+def test_four_classes_need_no_round_where_the_rate_is_too_low(spark, monkeypatch):
+    train = rows_with_signal(spark, DIRECTION_4.classes, 80, 5)
+    monkeypatch.setattr(softmax, "RandomForestRegressor", None)
+    model = fit(DIRECTION_4, BoostConfig(trees=40, tree_depth=3, learn_rate=1e-4), DesignMatrix.learn(train, ["hash"], ["width", "noise"]), train, 7)
+    assert model.model.trees == []
+
+
 def test_rows_of_a_resample_are_counted_once_for_all_configs(spark, monkeypatch, tmp_path):
     rows = rows_with_signal(spark, ["outside", "inside"], 60, 5).selectExpr(
         "*", "id gameId", "id playId", "id nflId", "1 repeat", "id % 2 + 1 fold")
